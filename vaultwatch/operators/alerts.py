@@ -46,7 +46,7 @@ def trailing_last(counts: DataFrame, evaluations: Grid, short: dt.timedelta = dt
     df = df.withColumn("_next", F.lead("_t").over(w))
     hi = F.least(F.coalesce(F.col("_next"), F.col("_t") + F.lit(l_us)), F.col("_t") + F.lit(l_us))
     ex = df.select(*by, "_t", "_v", F.explode(evaluations.indices_between(F.col("_t"), hi)).alias("k"))
-    e_us = F.lit(evaluations.start_us) + F.col("k") * F.lit(evaluations.step_us)
+    e_us = F.lit(evaluations.start_us) + F.col("k").cast("long") * F.lit(evaluations.step_us)
     return ex.select(
         evaluations.tick(F.col("k")).alias("eval_ts"),
         *by,
@@ -128,7 +128,7 @@ def alert_states(conditions: DataFrame, evaluations: Grid, hold: dt.timedelta =
 
 def _per_group_ticks(groups: DataFrame, by, grid: Grid) -> DataFrame:
     # Each group carries the whole schedule: generated per group, no cross join.
-    return groups.select(*by).distinct().select(*by, F.explode(F.sequence(F.lit(0), F.lit(grid.count - 1))).alias("k"))
+    return groups.select(*by).distinct().select(*by, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(grid.count - 1).cast("long"))).alias("k"))
 
 
 def alert_state_report(history: DataFrame, status_cls: str, evaluations: Grid,

@@ -122,7 +122,8 @@ def scheduled_names(jobs: DataFrame, day: dt.date) -> DataFrame:
 
 def active_job_runs(jobs: DataFrame, day: dt.date) -> DataFrame:
     """All runs, of any date, of the jobs that have a run scheduled on ``day``."""
-    return distinct_runs(jobs).join(scheduled_names(jobs, day), job_key(jobs), "left_semi")
+    runs = distinct_runs(jobs)
+    return runs.join(scheduled_names(jobs, day), job_key(jobs), "left_semi").select(*runs.columns)
 
 
 def lifetime_totals(jobs: DataFrame) -> DataFrame:

@@ -69,7 +69,7 @@ class Grid:
 
     def tick(self, k: Column) -> Column:
         """The instant of grid index ``k``."""
-        return micros_instant(F.lit(self.start_us) + k * F.lit(self.step_us))
+        return micros_instant(F.lit(self.start_us) + k.cast("long") * F.lit(self.step_us))
 
     def first_at_or_after(self, us: Column) -> Column:
         """Smallest grid index whose time is ``>= us`` (may lie outside the grid)."""
