@@ -235,7 +235,7 @@ def series_rate(history: DataFrame, grid: Grid, width: dt.timedelta = dt.timedel
     )
     ks = grid.indices_between(F.col("_us"), F.col("_us") + F.lit(w))
     ex = df.select(*LABELS, "_us", "value", "_prev_us", "_prev_v", F.explode(ks).alias("k"))
-    t_us = F.lit(grid.start_us) + F.col("k") * F.lit(grid.step_us)
+    t_us = F.lit(grid.start_us) + F.col("k").cast("long") * F.lit(grid.step_us)
     # A drop adds the value before it, but only when that value lies in the same window.
     reset_add = F.when(
         (F.col("_prev_us") > t_us - F.lit(w)) & (F.col("value") < F.col("_prev_v")), F.col("_prev_v")
@@ -248,7 +248,7 @@ def series_rate(history: DataFrame, grid: Grid, width: dt.timedelta = dt.timedel
         F.max_by("value", "_us").alias("last_v"),
         F.sum(reset_add).alias("resets"),
     ).where(F.col("n") >= 2)
-    t_s = (F.lit(grid.start_us) + F.col("k") * F.lit(grid.step_us)) / F.lit(_US)
+    t_s = (F.lit(grid.start_us) + F.col("k").cast("long") * F.lit(grid.step_us)) / F.lit(_US)
     first_s = F.col("first_us") / F.lit(_US)
     last_s = F.col("last_us") / F.lit(_US)
     increase = F.col("last_v") - F.col("first_v") + F.col("resets")
