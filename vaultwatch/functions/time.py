@@ -82,3 +82,9 @@ def instant_micros(c: Column | str) -> Column:
 def micros_instant(c: Column) -> Column:
     """The instant at the given epoch microseconds."""
     return F.timestamp_micros(c)
+
+
+def utc_day(c: Column | str) -> Column:
+    """UTC calendar date of an instant, whatever the session time zone."""
+    micros = instant_micros(c)
+    return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(micros / F.lit(86_400 * _MICROS)).cast("int"))
