@@ -86,55 +86,58 @@ def stream_status_counts(samples: DataFrame, sink_path: str, checkpoint: str,
     )
 
 
-def stream_alert_states(samples: DataFrame, status_cls: str, evaluations: Grid, counts_path: str, sink_path: str,
+def stream_alert_states(samples: DataFrame, status_cls: str, evaluations: Grid, store_path: str, sink_path: str,
                         checkpoint: str, short: dt.timedelta = dt.timedelta(minutes=5),
                         long: dt.timedelta = dt.timedelta(hours=12), hold: dt.timedelta = dt.timedelta(minutes=5),
-                        width: dt.timedelta = dt.timedelta(minutes=5), watermark: dt.timedelta = dt.timedelta(minutes=10),
-                        trigger: dict | None = None) -> StreamingQuery:
-    """Evaluate the alert rule on one status class as final windows arrive.
-
-    Final counts of the class are kept in ``counts_path`` (one folder per micro-batch,
-    rewritten if the batch reruns), and after each batch every evaluation up to the
-    newest final window is recomputed from them with the batch operators.  Clock ticks
-    in ``samples`` advance evaluations in silence; the stored counts and the stream
-    checkpoint carry the state across restarts.
+                        width: dt.timedelta = dt.timedelta(minutes=5), lateness: dt.timedelta = dt.timedelta(minutes=10),
+                        metric: str = "backup_latest_job_bytes_total", trigger: dict | None = None) -> StreamingQuery:
+    """Evaluate the alert rule on one status class as samples and clock ticks arrive.
+
+    Each micro-batch stores its samples of ``metric`` and its newest event time under
+    ``store_path`` (one folder per batch, rewritten if the batch reruns).  The rule's
+    clock is the newest event time seen minus ``lateness``; every evaluation up to the
+    clock is then recomputed from the stored samples of the last ``long + hold`` with
+    the batch operators, and published as the newest view.  Clock ticks move the
+    clock while targets are silent, so evaluations advance to ``no_data``; the store
+    and the stream checkpoint carry everything across restarts, and late samples
+    within ``lateness`` are taken into account.
     """
-    counts = status_count_windows(samples, width, dt.timedelta(seconds=30), watermark, keep_clock=True)
     spark = samples.sparkSession
-    store = counts_path.rstrip("/")
-
-    def build(batch: DataFrame) -> DataFrame:
-        batch.write.mode("overwrite").parquet(f"{store}/batch_id={_current[0]}")
-        stored = spark.read.parquet(store)
-        clock = stored.agg(F.max("eval_ts")).first()[0]
-        final = stored.where((F.col("status_class") == status_cls) & (F.col("series_count") > 0))
-        final = final.select("eval_ts", "series_count")
-        states = A.alert_states(
-            A.alert_conditions(final, _extended(evaluations, hold), short, long),
-            evaluations, hold,
-        )
-        return states.where(F.col("eval_ts") <= F.lit(clock)) if clock is not None else states.limit(0)
+    store = store_path.rstrip("/")
+    steps = int(hold.total_seconds() * 1_000_000) // evaluations.step_us
 
-    _current = [0]
+    def evaluate(batch: DataFrame, batch_id: int) -> DataFrame:
+        batch.where(F.col("metric") == metric).write.mode("overwrite").parquet(f"{store}/samples/batch_id={batch_id}")
+        batch.agg(F.max("ts").alias("newest")).write.mode("overwrite").parquet(f"{store}/clock/batch_id={batch_id}")
+        newest = spark.read.parquet(f"{store}/clock").agg(F.max("newest")).first()[0]
+        if newest is None:
+            return spark.createDataFrame([], "eval_ts timestamp, state string")
+        clock = newest.replace(tzinfo=dt.timezone.utc) if newest.tzinfo is None else newest
+        clock = clock - lateness
+        last = min(evaluations.end, clock)
+        if last < evaluations.start:
+            return spark.createDataFrame([], "eval_ts timestamp, state string")
+        due = Grid(evaluations.start, last, evaluations.step)
+        stored = spark.read.parquet(f"{store}/samples").drop("batch_id")
+        lo = due.start - steps * evaluations.step - long - width
+        stored = stored.where((F.col("ts") > F.lit(lo)) & (F.col("ts") <= F.lit(last)))
+        return A.alert_state_report(stored, status_cls, due, short, long, hold, width=width, metric=metric)
+
+    current = {}
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        _current[0] = batch_id
+        current["id"] = batch_id
         sink(batch, batch_id)
 
-    sink = ViewSink(build, sink_path)
+    sink = ViewSink(lambda batch: evaluate(batch, current["id"]), sink_path)
     return (
-        counts.writeStream.outputMode("append").foreachBatch(run)
+        samples.writeStream.foreachBatch(run)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"processingTime": "30 seconds"}))
         .start()
     )
 
 
-def _extended(evaluations: Grid, hold: dt.timedelta) -> Grid:
-    steps = int(hold.total_seconds() * 1_000_000) // evaluations.step_us
-    return Grid(evaluations.start - steps * evaluations.step, evaluations.end, evaluations.step)
-
-
 def stream_failed_jobs(samples: DataFrame, at: dt.datetime, sink_path: str, checkpoint: str,
                        lookback: dt.timedelta = dt.timedelta(minutes=5), status: str = "f",
                        trigger: dict | None = None) -> StreamingQuery:
