@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vaultwatch.functions.status import class_letters
@@ -33,25 +33,24 @@ def trailing_last(counts: DataFrame, evaluations: Grid, short: dt.timedelta = dt
     """Per evaluation and group, the last value within the short and long windows.
 
     ``counts`` has ``eval_ts``, the ``by`` columns and ``value``; a missing row means no
-    value.  Each count at ``t`` is the latest one for the evaluations ``e`` in
-    ``[t, next count)`` that also satisfy ``e < t + long``, and counts for the short
-    window while ``e < t + short``.  Only those evaluations are generated, so the
-    work follows the number of counts, not groups times evaluations.  Groups with no
-    value in the long window give no row.
+    value.  Each count at ``t`` is offered to the evaluations ``e`` with
+    ``t <= e < t + long`` (at most ``long / every`` of them), and one aggregation per
+    evaluation and group keeps the latest: ``max_by`` with partial aggregation, no
+    window, no single partition.  The latest count is also the short window's value
+    when it lies in ``(e - short, e]``.  Groups with no value in the long window give
+    no row.
     """
     s_us, l_us = span_micros(short), span_micros(long)
     df = counts.select(*by, instant_micros("eval_ts").alias("_t"), F.col(value).alias("_v"))
-    # Ordered per group; a group holds at most one count per grid time.
-    w = (Window.partitionBy(*by) if by else Window.partitionBy(F.lit(0))).orderBy("_t")
-    df = df.withColumn("_next", F.lead("_t").over(w))
-    hi = F.least(F.coalesce(F.col("_next"), F.col("_t") + F.lit(l_us)), F.col("_t") + F.lit(l_us))
-    ex = df.select(*by, "_t", "_v", F.explode(evaluations.indices_between(F.col("_t"), hi)).alias("k"))
+    ks = evaluations.indices_between(F.col("_t"), F.col("_t") + F.lit(l_us))
+    ex = df.select(*by, "_t", "_v", F.explode(ks).alias("k"))
+    last = ex.groupBy("k", *by).agg(F.max("_t").alias("_t"), F.max_by("_v", "_t").alias("last_long"))
     e_us = F.lit(evaluations.start_us) + F.col("k").cast("long") * F.lit(evaluations.step_us)
-    return ex.select(
+    return last.select(
         evaluations.tick(F.col("k")).alias("eval_ts"),
         *by,
-        F.when(e_us < F.col("_t") + F.lit(s_us), F.col("_v")).alias("last_short"),
-        F.col("_v").alias("last_long"),
+        F.when(F.col("_t") > e_us - F.lit(s_us), F.col("last_long")).alias("last_short"),
+        "last_long",
     )
 
 
@@ -97,32 +96,34 @@ def alert_states(conditions: DataFrame, evaluations: Grid, hold: dt.timedelta =
     (see :func:`alert_state_report`).  ``no_data`` when the condition is null,
     ``alerting`` when it has been true at every evaluation within ``hold``, ``pending``
     when true otherwise, ``ok`` when false.  ``groups`` lists the groups to report (one
-    row per group); with ``by`` empty there is one group.
+    row per group); with ``by`` empty there is one group.  The look back over the hold
+    is an equi-join on the evaluation index per step of the hold.
     """
     steps = span_micros(hold) // evaluations.step_us
     extended = Grid(
         evaluations.start - dt.timedelta(microseconds=steps * evaluations.step_us), evaluations.end, evaluations.step
     )
     spark = conditions.sparkSession
-    ticks = spark.range(extended.count).select(F.col("id").alias("k"))
     if by:
         frame = _per_group_ticks(groups, by, extended)
     else:
-        frame = ticks
-    cond = conditions.select(*by, ((instant_micros("eval_ts") - F.lit(extended.start_us)) / F.lit(extended.step_us))
-                             .cast("long").alias("k"), "condition")
-    joined = frame.join(cond, list(by) + ["k"], "left")
-    # Per group the frame holds one row per evaluation, bounded by the schedule.
-    held = (Window.partitionBy(*by) if by else Window.partitionBy(F.lit(0))).orderBy("k").rowsBetween(-steps, 0)
-    true_run = F.min(F.coalesce(F.col("condition"), F.lit(False)).cast("int")).over(held)
-    rows_seen = F.count(F.lit(1)).over(held)
+        frame = spark.range(extended.count).select(F.col("id").alias("k"))
+    index = ((instant_micros("eval_ts") - F.lit(extended.start_us)) / F.lit(extended.step_us)).cast("long")
+    cond = conditions.select(*by, index.alias("k"), "condition")
+    keys = list(by) + ["k"]
+    joined = frame.join(cond, keys, "left")
+    held = F.coalesce(F.col("condition"), F.lit(False))
+    for j in range(1, steps + 1):
+        earlier = joined.select(*by, (F.col("k") + j).alias("k"), F.col("condition").alias(f"_c{j}"))
+        joined = joined.join(earlier, keys, "left")
+        held = held & F.coalesce(F.col(f"_c{j}"), F.lit(False))
     state = (
         F.when(F.col("condition").isNull(), "no_data")
         .when(~F.col("condition"), "ok")
-        .when((true_run == 1) & (rows_seen == steps + 1), "alerting")
+        .when(held, "alerting")
         .otherwise("pending")
     )
-    out = joined.withColumn("state", state).where(F.col("k") >= steps)
+    out = joined.where(F.col("k") >= steps).withColumn("state", state)
     return out.select(extended.tick(F.col("k")).alias("eval_ts"), *by, "state")
 
 
