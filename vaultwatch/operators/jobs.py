@@ -47,9 +47,18 @@ def job_level_key(df: DataFrame) -> list[str]:
     return job_key(df) + ["level"]
 
 
-def distinct_runs(jobs: DataFrame) -> DataFrame:
-    """One row per ``job_id``; copies of a run are identical, so any one stands for all."""
-    return jobs.dropDuplicates(["job_id"])
+def distinct_runs(jobs: DataFrame, columns: list[str] | tuple[str, ...] | None = None) -> DataFrame:
+    """One row per ``job_id``, keeping ``columns`` (all columns by default).
+
+    Copies of a run are identical rows, so removing repeated rows of the projection
+    (with ``job_id`` in it) is removing copies.  That is a hash aggregate on the
+    projected columns with partial aggregation before the shuffle; projecting first
+    keeps the shuffle to the columns the caller needs.
+    """
+    if columns is None:
+        return jobs.distinct()
+    cols = ["job_id"] + [c for c in columns if c != "job_id"]
+    return jobs.select(*cols).distinct()
 
 
 def filter_backups(jobs: DataFrame) -> DataFrame:
@@ -95,7 +104,7 @@ def latest_runs(jobs: DataFrame) -> DataFrame:
     ).withColumn("_start_rank", F.rank().over(newest_first))
     newest = ranked.where((F.col("_start_rank") == 1) & (F.col("type") == "B")).drop("_start_rank")
     # Copies share the job level, so this reuses the window's partitioning: no new shuffle.
-    return newest.dropDuplicates(keys + ["job_id"])
+    return newest.distinct()
 
 
 def latest_record(runs: DataFrame) -> DataFrame:
@@ -134,7 +143,7 @@ def lifetime_totals(jobs: DataFrame) -> DataFrame:
     """
     keys = job_level_key(jobs)
     return (
-        distinct_runs(jobs)
+        distinct_runs(jobs, keys + ["job_bytes", "job_files"])
         .groupBy(*keys)
         .agg(
             F.sum("job_bytes").alias("total_job_bytes"),
@@ -154,7 +163,7 @@ def jobs_summary(jobs: DataFrame, day: dt.date) -> DataFrame:
 
 def job_epoch_times(jobs: DataFrame) -> DataFrame:
     """Schedule, start and end of every run as whole epoch seconds, unknown as 0."""
-    return distinct_runs(jobs).select(
+    return distinct_runs(jobs, ["sched_time", "start_time", "end_time"]).select(
         "job_id",
         zero_if_null(epoch_seconds("sched_time")).alias("sched_epoch"),
         zero_if_null(epoch_seconds("start_time")).alias("start_epoch"),
@@ -164,7 +173,7 @@ def job_epoch_times(jobs: DataFrame) -> DataFrame:
 
 def classify_status(jobs: DataFrame) -> DataFrame:
     """Each run's status with its dashboard class."""
-    return distinct_runs(jobs).select("job_id", "status", status_class("status").alias("status_class"))
+    return distinct_runs(jobs, ["status"]).select("job_id", "status", status_class("status").alias("status_class"))
 
 
 REJECT_REASONS = ("null_status", "null_bytes", "null_files", "negative_bytes", "negative_files")

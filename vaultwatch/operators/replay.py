@@ -38,7 +38,8 @@ def wall_clock_grid(first: dt.datetime, last: dt.datetime, step: dt.timedelta =
 
 def replay_latest_runs(jobs: DataFrame, grid: Grid) -> DataFrame:
     """Backup runs with the grid index ``k`` of every tick at which they are newest."""
-    runs = J.distinct_runs(jobs).where(
+    runs = J.distinct_runs(jobs, _LEVEL + ["type", "status", "sched_time", "start_time", "end_time",
+                                          "job_bytes", "job_files"]).where(
         F.col("start_time").isNotNull() & F.col("name").isNotNull() & F.col("level").isNotNull()
     )
     runs = runs.withColumn("_start", ntz_micros("start_time"))
@@ -75,7 +76,9 @@ def replay_summary_samples(jobs: DataFrame, grid: Grid, prefix: str = M.DEFAULT_
     At tick ``u`` the runs with ``sched_time <= u`` count; a job is reported when one of
     them is scheduled on ``u``'s calendar day.
     """
-    runs = J.distinct_runs(jobs).where(F.col("sched_time").isNotNull() & F.col("name").isNotNull())
+    runs = J.distinct_runs(jobs, _LEVEL + ["sched_time", "job_bytes", "job_files"]).where(
+        F.col("sched_time").isNotNull() & F.col("name").isNotNull()
+    )
     runs = runs.withColumn("_sched", ntz_micros("sched_time")).where(F.col("_sched") <= F.lit(grid.end_us))
     # First tick that sees the run (0 for runs scheduled before the replay).
     runs = runs.withColumn("k", F.greatest(grid.first_at_or_after(F.col("_sched")), F.lit(0)))

@@ -17,7 +17,8 @@ _DAY_US = 86_400_000_000.0
 
 def completed_backups(jobs: DataFrame) -> DataFrame:
     """Distinct backup runs that completed normally (status ``'T'``)."""
-    return J.filter_backups(J.distinct_runs(jobs)).where(F.col("status") == "T")
+    cols = J.job_level_key(jobs) + ["type", "status", "start_time", "end_time", "job_bytes"]
+    return J.filter_backups(J.distinct_runs(jobs, cols)).where(F.col("status") == "T")
 
 
 def job_bytes_quantiles(jobs: DataFrame, quantiles=(0.5, 0.9, 0.99), accuracy: int = 10_000) -> DataFrame:
