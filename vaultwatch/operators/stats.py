@@ -43,7 +43,8 @@ def series_cardinality(history: DataFrame, relative_error: float = 0.005) -> Dat
     values like any other.  The default relative standard deviation of 0.5% keeps
     estimates within 2% with wide margin.
     """
-    hour = F.date_trunc("hour", F.col("ts"))
+    hour_us = F.lit(3_600_000_000)
+    hour = F.timestamp_micros(F.floor(F.unix_micros("ts") / hour_us).cast("long") * hour_us)
     series = F.struct("metric", "name", "level", "status")
     return history.groupBy("scrape_job", "instance", hour.alias("hour")).agg(
         F.approx_count_distinct(series, relative_error).cast("double").alias("series_estimate")

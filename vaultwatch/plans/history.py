@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vaultwatch.functions.time import utc_day
 from vaultwatch.operators import replay as R
 from vaultwatch.operators import series as S
+from vaultwatch.plans.landing import default_out
 from vaultwatch.plans.settings import DEFAULT, Settings
+from vaultwatch.sources.landing import replace_table
 from vaultwatch.sources.tables import read_jobs
 
 
@@ -14,9 +17,17 @@ def replay_grid(settings: Settings) -> S.Grid:
     return R.wall_clock_grid(settings.replay_first, settings.replay_last, settings.step)
 
 
-def replay_snapshots(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
-    """Samples that 30-second collection of the catalog would have stored in the replay window."""
-    return R.replay_snapshots(read_jobs(spark, tables_dir), replay_grid(settings), settings.metric_prefix)
+def replay_snapshots(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT,
+                     out_dir: str | None = None) -> DataFrame:
+    """Samples that 30-second collection of the catalog would have stored in the replay window.
+
+    The backfilled history is written below ``out_dir`` partitioned by UTC day, like
+    collected history, and returned as read back.
+    """
+    out = out_dir or default_out(spark, "replay", tables_dir)
+    samples = R.replay_snapshots(read_jobs(spark, tables_dir), replay_grid(settings), settings.metric_prefix)
+    replace_table(samples.withColumn("day", utc_day("ts")), out, ["day"])
+    return spark.read.parquet(out).select(*samples.columns)
 
 
 def replay_status_counts(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:

@@ -18,9 +18,14 @@ def stream_exposition_ingest(lines: DataFrame, samples_path: str, quarantine_pat
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_exposition(batch)
-        parsed.samples.write.mode("overwrite").parquet(f"{samples_path.rstrip('/')}/batch_id={batch_id}")
-        parsed.quarantine.write.mode("overwrite").parquet(f"{quarantine_path.rstrip('/')}/batch_id={batch_id}")
+        # Both outputs read the batch: keep it for the second write.
+        batch.persist()
+        try:
+            parsed = parse_exposition(batch)
+            parsed.samples.write.mode("overwrite").parquet(f"{samples_path.rstrip('/')}/batch_id={batch_id}")
+            parsed.quarantine.write.mode("overwrite").parquet(f"{quarantine_path.rstrip('/')}/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
 
     return (
         lines.writeStream.foreachBatch(write)
