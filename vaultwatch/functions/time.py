@@ -88,3 +88,13 @@ def utc_day(c: Column | str) -> Column:
     """UTC calendar date of an instant, whatever the session time zone."""
     micros = instant_micros(c)
     return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(micros / F.lit(86_400 * _MICROS)).cast("int"))
+
+
+def to_bigint(c: Column | str) -> Column:
+    """Checked conversion to a 64-bit integer: with ANSI arithmetic an overflow fails."""
+    return (F.col(c) if isinstance(c, str) else c).cast("long")
+
+
+def sample_value(c: Column | str) -> Column:
+    """A measure as a sample value (double; exact below 2**53)."""
+    return (F.col(c) if isinstance(c, str) else c).cast("double")

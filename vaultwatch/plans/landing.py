@@ -11,14 +11,13 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultwatch.functions.time import utc_day
 from vaultwatch.operators import exposition as X
 from vaultwatch.operators import jobs as J
 from vaultwatch.operators import metrics as M
 from vaultwatch.plans.settings import DEFAULT, Settings
 from vaultwatch.session import scratch_path
 from vaultwatch.sources import exposition as XS
-from vaultwatch.sources.landing import merge_distinct_partitions, replace_table
+from vaultwatch.sources.landing import replace_table, write_history
 from vaultwatch.sources.tables import read_exposition_lines, read_history, read_jobs
 
 
@@ -43,9 +42,8 @@ def ingest_scrape_history(spark: SparkSession, tables_dir: str, settings: Settin
     """Land stored samples by UTC day; repeated rows, reruns and overlapping loads add nothing."""
     out = out_dir or default_out(spark, "history", tables_dir)
     history = read_history(spark, tables_dir)
-    rows = history.withColumn("day", utc_day("ts"))
-    merge_distinct_partitions(rows, out, "day")
-    return spark.read.parquet(out).select(*rows.columns)
+    write_history(history, out)
+    return spark.read.parquet(out).select(*history.columns, "day")
 
 
 def collect_metric_snapshot(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT,

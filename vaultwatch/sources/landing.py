@@ -47,3 +47,10 @@ def merge_distinct_partitions(df: DataFrame, path: str, partition: str, key: lis
         .partitionBy(partition)
         .parquet(path)
     )
+
+
+def write_history(history: DataFrame, path: str) -> None:
+    """Store timestamped samples by UTC day; stored rows are never doubled."""
+    from vaultwatch.functions.time import utc_day
+
+    merge_distinct_partitions(history.withColumn("day", utc_day("ts")), path, "day")

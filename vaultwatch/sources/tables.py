@@ -40,11 +40,29 @@ def check_schema(actual: T.StructType, declared: T.StructType, source: str) -> N
         raise SchemaMismatch(f"{source}: " + "; ".join(problems))
 
 
-def read_declared(spark: SparkSession, path: str, declared: T.StructType, fmt: str = "parquet") -> DataFrame:
-    """Read ``path`` with a declared schema after checking the stored one."""
-    if fmt == "parquet":
-        check_schema(spark.read.parquet(path).schema, declared, path)
-    return spark.read.schema(declared).format(fmt).load(path).select(*declared.fieldNames())
+def read_declared(spark: SparkSession, path: str, declared: T.StructType, fmt: str = "parquet",
+                  options: dict | None = None) -> DataFrame:
+    """Read ``path`` with a declared schema after checking the stored one.
+
+    Self-describing formats (Parquet, ORC) are checked against their stored schema.
+    Text formats (CSV with a header, JSON lines) are read with the declared types,
+    and a value that does not parse fails the read (``FAILFAST``).
+    """
+    if fmt in ("parquet", "orc"):
+        check_schema(spark.read.format(fmt).load(path).schema, declared, path)
+    reader = spark.read.schema(declared).format(fmt)
+    if fmt == "csv":
+        reader = reader.option("header", "true")
+    if fmt in ("csv", "json"):
+        reader = reader.option("mode", "FAILFAST")
+    for key, value in (options or {}).items():
+        reader = reader.option(key, value)
+    return reader.load(path).select(*declared.fieldNames())
+
+
+def scan_jobs(spark: SparkSession, path: str, fmt: str = "parquet", options: dict | None = None) -> DataFrame:
+    """A catalog export in any file format, with the jobs schema."""
+    return read_declared(spark, path, S.JOBS, fmt, options)
 
 
 def table_path(tables_dir: str, name: str) -> str:
