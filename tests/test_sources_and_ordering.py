@@ -34,7 +34,9 @@ def test_other_formats_read_the_same_runs(spark, scratch, fmt):
     # Text formats keep microseconds only with an explicit timestamp pattern.
     writer = jobs.write.format(fmt).option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
     if fmt == "csv":
-        writer = writer.option("header", "true")
+        # Keep the one-space level: CSV writing trims values unless told not to.
+        writer = (writer.option("header", "true").option("ignoreLeadingWhiteSpace", "false")
+                  .option("ignoreTrailingWhiteSpace", "false"))
     writer.save(f"{scratch}/{fmt}")
     again = scan_jobs(spark, f"{scratch}/{fmt}", fmt)
     assert normalized_rows(again.collect()) == normalized_rows(jobs.collect())

@@ -52,7 +52,9 @@ def read_declared(spark: SparkSession, path: str, declared: T.StructType, fmt: s
         check_schema(spark.read.format(fmt).load(path).schema, declared, path)
     reader = spark.read.schema(declared).format(fmt)
     if fmt == "csv":
-        reader = reader.option("header", "true")
+        # Values are kept byte for byte: the one-space level is a value, not padding.
+        reader = (reader.option("header", "true").option("ignoreLeadingWhiteSpace", "false")
+                  .option("ignoreTrailingWhiteSpace", "false"))
     if fmt in ("csv", "json"):
         reader = reader.option("mode", "FAILFAST")
     for key, value in (options or {}).items():
