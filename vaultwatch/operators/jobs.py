@@ -176,6 +176,32 @@ def classify_status(jobs: DataFrame) -> DataFrame:
     return distinct_runs(jobs, ["status"]).select("job_id", "status", status_class("status").alias("status_class"))
 
 
+# Status letters of a backup that finished and wrote its data (with or without warnings).
+SUCCESS_STATUSES = ("T", "W")
+
+
+def stale_backups(jobs: DataFrame, as_of: dt.datetime, max_age: dt.timedelta) -> DataFrame:
+    """Age of every job level's newest successful backup, and whether it is too old.
+
+    Over backup runs scheduled no later than ``as_of`` (wall clock), the newest end of
+    a run with status T or W that ended by ``as_of``; ``age_hours`` is the time since
+    then, and ``stale`` is true when it exceeds ``max_age`` or the job level has no
+    successful backup at all.  One aggregation with partial states per job level.
+    """
+    keys = job_level_key(jobs)
+    cut = ntz_literal(as_of)
+    runs = distinct_runs(jobs, keys + ["type", "status", "sched_time", "end_time"])
+    runs = filter_backups(runs).where(F.col("sched_time") <= cut)
+    ok = F.col("status").isin(*SUCCESS_STATUSES) & (F.col("end_time") <= cut)
+    last = runs.groupBy(*keys).agg(F.max(F.when(ok, F.col("end_time"))).alias("last_success_end"))
+    age = F.timestamp_diff("MICROSECOND", F.col("last_success_end"), cut) / F.lit(3_600_000_000.0)
+    limit_h = max_age.total_seconds() / 3600.0
+    return last.select(
+        *keys, "last_success_end", age.alias("age_hours"),
+        (F.col("last_success_end").isNull() | (age > F.lit(limit_h))).alias("stale"),
+    )
+
+
 REJECT_REASONS = ("null_status", "null_bytes", "null_files", "negative_bytes", "negative_files")
 
 

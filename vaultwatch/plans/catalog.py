@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from vaultwatch.operators import jobs as J
@@ -57,3 +59,9 @@ def classify_status(spark: SparkSession, tables_dir: str, settings: Settings = D
 def validate_rows(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Runs that cannot become metric samples, one row per broken rule."""
     return J.validate_rows(read_jobs(spark, tables_dir)).rejects
+
+
+def stale_backups(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Job levels whose newest successful backup is older than the limit at the end of the report day."""
+    end_of_day = dt.datetime.combine(settings.report_day + dt.timedelta(days=1), dt.time())
+    return J.stale_backups(read_jobs(spark, tables_dir), end_of_day, settings.stale_after)

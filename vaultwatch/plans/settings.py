@@ -40,6 +40,8 @@ class Settings:
     # Catalog replay window.
     replay_first: dt.datetime = dt.datetime(2026, 3, 30, 11, 0)
     replay_last: dt.datetime = dt.datetime(2026, 3, 30, 12, 0)
+    # Stale-backup report: ages measured at the end of the report day.
+    stale_after: dt.timedelta = dt.timedelta(hours=48)
     # Prefix of exported metric names.
     metric_prefix: str = "backup_"
 
