@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vaultwatch.functions.status import status_class
+from vaultwatch.functions.time import utc_day
 from vaultwatch.operators import alerts as A
 from vaultwatch.operators import panels as P
 from vaultwatch.operators.series import LABELS, SAMPLE_KEY, Grid
@@ -93,8 +94,8 @@ def stream_alert_states(samples: DataFrame, status_cls: str, evaluations: Grid,
                         metric: str = "backup_latest_job_bytes_total", trigger: dict | None = None) -> StreamingQuery:
     """Evaluate the alert rule on one status class as samples and clock ticks arrive.
 
-    Each micro-batch stores its samples of ``metric`` and its newest event time under
-    ``store_path`` (one folder per batch, rewritten if the batch reruns).  The rule's
+    Each micro-batch stores its samples of ``metric`` (by UTC day) and its newest event
+    time under ``store_path`` (one folder per batch, rewritten if the batch reruns).  The rule's
     clock is the newest event time seen minus ``lateness``; every evaluation up to the
     clock is then recomputed from the stored samples of the last ``long + hold`` with
     the batch operators, and published as the newest view.  Clock ticks move the
@@ -107,7 +108,8 @@ def stream_alert_states(samples: DataFrame, status_cls: str, evaluations: Grid,
     steps = int(hold.total_seconds() * 1_000_000) // evaluations.step_us
 
     def evaluate(batch: DataFrame, batch_id: int) -> DataFrame:
-        batch.where(F.col("metric") == metric).write.mode("overwrite").parquet(f"{store}/samples/batch_id={batch_id}")
+        (batch.where(F.col("metric") == metric).withColumn("day", utc_day("ts"))
+         .write.mode("overwrite").partitionBy("day").parquet(f"{store}/samples/batch_id={batch_id}"))
         batch.agg(F.max("ts").alias("newest")).write.mode("overwrite").parquet(f"{store}/clock/batch_id={batch_id}")
         newest = spark.read.parquet(f"{store}/clock").agg(F.max("newest")).first()[0]
         if newest is None:
@@ -118,9 +120,11 @@ def stream_alert_states(samples: DataFrame, status_cls: str, evaluations: Grid,
         if last < evaluations.start:
             return spark.createDataFrame([], "eval_ts timestamp, state string")
         due = Grid(evaluations.start, last, evaluations.step)
-        stored = spark.read.parquet(f"{store}/samples").drop("batch_id")
+        stored = spark.read.parquet(f"{store}/samples")
         lo = due.start - steps * evaluations.step - long - width
-        stored = stored.where((F.col("ts") > F.lit(lo)) & (F.col("ts") <= F.lit(last)))
+        # Whole days outside the needed span are pruned by partition.
+        stored = stored.where((F.col("day") >= F.lit(lo.date())) & (F.col("day") <= F.lit(last.date())))
+        stored = stored.where((F.col("ts") > F.lit(lo)) & (F.col("ts") <= F.lit(last))).drop("batch_id", "day")
         return A.alert_state_report(stored, status_cls, due, short, long, hold, width=width, metric=metric)
 
     current = {}
