@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from vaultwatch.functions.status import class_letters
 from vaultwatch.operators.series import Grid, span_micros, status_counts, to_micros
 from vaultwatch.functions.time import instant_micros
+from vaultwatch.session import checkpoint_root
 
 
 def counts_grid(evaluations: Grid, long: dt.timedelta, step: dt.timedelta = dt.timedelta(seconds=30)) -> Grid:
@@ -97,7 +98,8 @@ def alert_states(conditions: DataFrame, evaluations: Grid, hold: dt.timedelta =
     ``alerting`` when it has been true at every evaluation within ``hold``, ``pending``
     when true otherwise, ``ok`` when false.  ``groups`` lists the groups to report (one
     row per group); with ``by`` empty there is one group.  The look back over the hold
-    is an equi-join on the evaluation index per step of the hold.
+    is one explode of each condition over the evaluations it can hold for, and one
+    aggregation; the conditions are read once.
     """
     steps = span_micros(hold) // evaluations.step_us
     extended = Grid(
@@ -109,18 +111,22 @@ def alert_states(conditions: DataFrame, evaluations: Grid, hold: dt.timedelta =
     else:
         frame = spark.range(extended.count).select(F.col("id").alias("k"))
     index = ((instant_micros("eval_ts") - F.lit(extended.start_us)) / F.lit(extended.step_us)).cast("long")
-    cond = conditions.select(*by, index.alias("k"), "condition")
-    keys = list(by) + ["k"]
-    joined = frame.join(cond, keys, "left")
-    held = F.coalesce(F.col("condition"), F.lit(False))
-    for j in range(1, steps + 1):
-        earlier = joined.select(*by, (F.col("k") + j).alias("k"), F.col("condition").alias(f"_c{j}"))
-        joined = joined.join(earlier, keys, "left")
-        held = held & F.coalesce(F.col(f"_c{j}"), F.lit(False))
+    cond = conditions.select(*by, index.alias("_k0"), "condition")
+    # Each condition is offered to its own evaluation and the ``steps`` after it; one
+    # aggregation then gives the condition now and how many of the last steps + 1 held.
+    ahead = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(steps).cast("long")))
+    spread = cond.select(*by, "_k0", "condition", ahead.alias("_j")).select(
+        *by, (F.col("_k0") + F.col("_j")).alias("k"), "_j", "condition"
+    )
+    folded = spread.groupBy(*by, "k").agg(
+        F.max(F.when(F.col("_j") == 0, F.col("condition").cast("int"))).alias("_now"),
+        F.sum(F.when(F.col("condition"), 1).otherwise(0)).alias("_held"),
+    )
+    joined = frame.join(folded, list(by) + ["k"], "left")
     state = (
-        F.when(F.col("condition").isNull(), "no_data")
-        .when(~F.col("condition"), "ok")
-        .when(held, "alerting")
+        F.when(F.col("_now").isNull(), "no_data")
+        .when(F.col("_now") == 0, "ok")
+        .when(F.col("_held") == steps + 1, "alerting")
         .otherwise("pending")
     )
     out = joined.where(F.col("k") >= steps).withColumn("state", state)
@@ -148,6 +154,11 @@ def alert_state_report(history: DataFrame, status_cls: str, evaluations: Grid,
         evaluations.start - dt.timedelta(microseconds=steps * evaluations.step_us), evaluations.end, evaluations.step
     )
     counts = class_counts(history, status_cls, extended, long, width, by, metric)
+    if by:
+        # Read twice (groups and conditions); at most one row per group and grid time,
+        # so it is materialised in the shared checkpoint folder instead of recomputed.
+        checkpoint_root(history.sparkSession)
+        counts = counts.checkpoint(eager=True)
     conds = alert_conditions(counts, extended, short, long, threshold, by)
     groups = counts.select(*by).distinct() if by else None
     return alert_states(conds, evaluations, hold, by, groups)

@@ -228,7 +228,8 @@ def series_rate(history: DataFrame, grid: Grid, width: dt.timedelta = dt.timedel
     """
     w = span_micros(width)
     df = _between_us(history, grid.start_us - w, grid.end_us).where(F.col("metric") == metric)
-    df = distinct_samples(df).withColumn("_us", instant_micros("ts"))
+    # One shuffle by series serves both the removal of repeated rows and the window.
+    df = df.repartition(*LABELS).dropDuplicates(SAMPLE_KEY).withColumn("_us", instant_micros("ts"))
     in_series = Window.partitionBy(*LABELS).orderBy("_us")
     df = df.withColumn("_prev_us", F.lag("_us").over(in_series)).withColumn(
         "_prev_v", F.lag("value").over(in_series)
@@ -291,7 +292,9 @@ def live_series_ticks(history: DataFrame, grid: Grid, width: dt.timedelta = dt.t
     """
     w = span_micros(width)
     df = _between_us(history, grid.start_us - 2 * w, grid.end_us).where(F.col("metric") == metric)
-    df = df.select(*LABELS, instant_micros("ts").alias("_us")).distinct()
+    # One shuffle by series serves both the removal of repeated times and the window;
+    # a series holds one sample per collection, so its partition is bounded by time.
+    df = df.select(*LABELS, instant_micros("ts").alias("_us")).repartition(*LABELS).distinct()
     in_series = Window.partitionBy(*LABELS).orderBy("_us")
     prev = F.lag("_us").over(in_series)
     nxt = F.lead("_us").over(in_series)
