@@ -99,3 +99,16 @@ def test_filter_order_matters(runs):
     wrong = J.latest_runs(J.filter_backups(runs))
     assert {r.name for r in wrong.collect()} >= {"masked"}
     assert "masked" not in {r.name for r in J.latest_runs(runs).collect()}
+
+
+def test_sum_overflow_fails_even_without_ansi(spark, runs):
+    huge = runs.where("job_id = 1").withColumn("job_bytes", F.lit(2**62).cast("long"))
+    many = huge.unionByName(huge.withColumn("job_id", F.lit(11).cast("long"))).unionByName(
+        huge.withColumn("job_id", F.lit(12).cast("long")))
+    previous = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        with pytest.raises(Exception, match="overflows"):
+            J.jobs_summary(many.unionByName(runs.where("job_id = 2")), DAY).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", previous)

@@ -90,6 +90,22 @@ def utc_day(c: Column | str) -> Column:
     return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(micros / F.lit(86_400 * _MICROS)).cast("int"))
 
 
+def checked_sum(c: Column | str, what: str = "sum") -> Column:
+    """Sum of a long column that fails instead of wrapping, whatever the ANSI setting.
+
+    The sum runs exactly in ``decimal(38,0)`` and is cast back to a long only when it
+    fits; nulls are skipped and an all-null group gives null.
+    """
+    col = F.col(c) if isinstance(c, str) else c
+    total = F.sum(col.cast("decimal(38,0)"))
+    fits = total.between(F.lit(-(2**63)).cast("decimal(38,0)"), F.lit(2**63 - 1).cast("decimal(38,0)"))
+    return (
+        F.when(total.isNull(), F.lit(None).cast("long"))
+        .when(fits, total.cast("long"))
+        .otherwise(F.raise_error(F.lit(f"{what} overflows a 64-bit integer")).cast("long"))
+    )
+
+
 def to_bigint(c: Column | str) -> Column:
     """Checked conversion to a 64-bit integer: with ANSI arithmetic an overflow fails."""
     return (F.col(c) if isinstance(c, str) else c).cast("long")

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from vaultwatch.functions.status import status_class
-from vaultwatch.functions.time import epoch_seconds, ntz_literal, zero_if_null
+from vaultwatch.functions.time import checked_sum, epoch_seconds, ntz_literal, zero_if_null
 
 CATALOG_KEY = ["scrape_job", "instance"]
 LATEST_RECORD = [
@@ -138,16 +138,16 @@ def active_job_runs(jobs: DataFrame, day: dt.date) -> DataFrame:
 def lifetime_totals(jobs: DataFrame) -> DataFrame:
     """Sums of ``job_bytes`` and ``job_files`` per job level over every run.
 
-    Nulls are skipped and an all-null group gives null.  Sums are exact longs; with ANSI
-    arithmetic on, an overflow fails the job instead of wrapping.
+    Nulls are skipped and an all-null group gives null.  Sums are exact; a total
+    beyond the 64-bit range fails the job instead of wrapping.
     """
     keys = job_level_key(jobs)
     return (
         distinct_runs(jobs, keys + ["job_bytes", "job_files"])
         .groupBy(*keys)
         .agg(
-            F.sum("job_bytes").alias("total_job_bytes"),
-            F.sum("job_files").alias("total_job_files"),
+            checked_sum("job_bytes", "total_job_bytes").alias("total_job_bytes"),
+            checked_sum("job_files", "total_job_files").alias("total_job_files"),
         )
     )
 
