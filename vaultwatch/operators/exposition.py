@@ -71,17 +71,21 @@ def render_exposition(samples: DataFrame, prefix: str = DEFAULT_PREFIX) -> Rende
     return Rendered(lines, repeated)
 
 
-# Exposition grammar, as Java regular expressions.
+# Exposition grammar, as Java regular expressions.  Quoted values are written as
+# unrolled loops (runs of plain characters between escapes), which Java matches
+# without trying an alternative per character.
 _NAME = r"[A-Za-z_:][A-Za-z0-9_:]*"
 _LABEL_NAME = r"[A-Za-z_][A-Za-z0-9_]*"
-_LABEL_VALUE = r'"(?:[^"\\\n]|\\[\\"n])*"'
+_LABEL_VALUE = r'"[^"\\\n]*(?:\\[\\"n][^"\\\n]*)*"'
 _LABEL = _LABEL_NAME + "=" + _LABEL_VALUE
 _VALUE = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|[+-]?Inf|NaN"
 SAMPLE_LINE = (
     r"\A(" + _NAME + r")(?:\{((?:" + _LABEL + r"(?:," + _LABEL + r")*,?)?)\})? (" + _VALUE + r")(?: (-?[0-9]+))?\z"
 )
-_PAIR = "(" + _LABEL_NAME + r')="((?:[^"\\]|\\.)*)"'
+_PAIR = _LABEL_NAME + r'="[^"\\]*(?:\\.[^"\\]*)*"'
 _FILE_TIME = r"/([0-9]{8}T[0-9]{6})Z\.[A-Za-z]+\z"
+# Joins the parts of a matched line.
+_SEP = "\u0001"
 
 
 class Parsed(NamedTuple):
@@ -90,9 +94,13 @@ class Parsed(NamedTuple):
     counts: Observation
 
 
-def _label(keys, values, label: str):
-    pos = F.array_position(keys, label)
-    return F.when(pos > 0, unescape_label_value(F.element_at(values, pos.cast("int"))))
+def _label(pairs, label: str):
+    """The decoded value of ``label`` among ``name="value"`` pairs, or null."""
+    prefix = label + '="'
+    hit = F.filter(pairs, lambda p: p.startswith(prefix))
+    raw = F.element_at(hit, 1)
+    inner = F.substring(raw, F.lit(len(prefix) + 1), F.length(raw) - F.lit(len(prefix) + 1))
+    return F.when(F.size(hit) > 0, unescape_label_value(inner))
 
 
 def _parse_value(text):
@@ -104,6 +112,18 @@ def _parse_value(text):
     )
 
 
+def spread_lines(lines: DataFrame) -> DataFrame:
+    """Spread lines over the cores when the input has fewer partitions than cores.
+
+    Parsing is CPU work per line; a large archive arrives in many partitions and is
+    left as it is, while a few big files get a round-robin repartition.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        return lines.repartition(cores)
+    return lines
+
+
 def parse_exposition(lines: DataFrame) -> Parsed:
     """Samples from archived lines ``(file, line_no, line)``.
 
@@ -115,24 +135,35 @@ def parse_exposition(lines: DataFrame) -> Parsed:
     """
     clean = F.regexp_replace(F.regexp_replace(F.col("line"), r"\r\z", ""), r" +\z", "")
     df = lines.withColumn("_text", clean).where((F.col("_text") != "") & ~F.col("_text").startswith("#"))
-    df = df.withColumn("_ok", F.col("_text").rlike(SAMPLE_LINE))
-    good = df.where(F.col("_ok"))
-    labels = F.regexp_extract(F.col("_text"), SAMPLE_LINE, 2)
-    keys = F.regexp_extract_all(labels, F.lit(_PAIR), 1)
-    values = F.regexp_extract_all(labels, F.lit(_PAIR), 2)
-    good = good.withColumn("_keys", keys).withColumn("_values", values)
-    ms = F.regexp_extract(F.col("_text"), SAMPLE_LINE, 4)
+    # One pass of the full grammar: a matching line becomes its four parts joined by
+    # _SEP; any other line is left as it was.
+    parts = F.regexp_replace(F.col("_text"), SAMPLE_LINE, f"$1{_SEP}$2{_SEP}$3{_SEP}$4")
+    df = df.withColumn("_parts", parts).withColumn("_ok", F.col("_parts") != F.col("_text"))
+    # Name, value and milliseconds cannot hold the separator; the labels in the middle
+    # are whatever lies between them.
+    p = F.col("_parts")
+    good = df.where(F.col("_ok")).select(
+        "*",
+        F.substring_index(p, _SEP, 1).alias("_metric"),
+        F.substring_index(F.substring_index(p, _SEP, -2), _SEP, 1).alias("_value"),
+        F.substring_index(p, _SEP, -1).alias("_ms"),
+    )
+    middle = F.substring(
+        p, F.length("_metric") + 2, F.length(p) - F.length("_metric") - F.length("_value") - F.length("_ms") - 3
+    )
+    good = good.withColumn("_pairs", F.regexp_extract_all(middle, F.lit("(" + _PAIR + ")"), 1))
+    ms = F.col("_ms")
     file_wall = F.to_timestamp_ntz(F.regexp_extract(F.col("file"), _FILE_TIME, 1), F.lit("yyyyMMdd'T'HHmmss"))
     ts = F.when(ms != "", F.timestamp_millis(ms.cast("long"))).otherwise(F.timestamp_micros(ntz_micros(file_wall)))
     segment = F.element_at(F.split(F.col("file"), "/"), 3)
     samples = good.select(
         "file", "line_no",
-        F.regexp_extract(F.col("_text"), SAMPLE_LINE, 1).alias("metric"),
+        F.col("_metric").alias("metric"),
         F.regexp_replace(segment, r"_([^_]*)\z", ":$1").alias("instance"),
-        _label(F.col("_keys"), F.col("_values"), "name").alias("name"),
-        _label(F.col("_keys"), F.col("_values"), "level").alias("level"),
-        _label(F.col("_keys"), F.col("_values"), "status").alias("status"),
-        _parse_value(F.regexp_extract(F.col("_text"), SAMPLE_LINE, 3)).alias("value"),
+        _label(F.col("_pairs"), "name").alias("name"),
+        _label(F.col("_pairs"), "level").alias("level"),
+        _label(F.col("_pairs"), "status").alias("status"),
+        _parse_value(F.col("_value")).alias("value"),
         ts.alias("ts"),
     )
     counts = Observation("quarantined_lines")

@@ -84,6 +84,6 @@ def ingest_exposition_archive(spark: SparkSession, tables_dir: str, settings: Se
                               out_dir: str | None = None) -> DataFrame:
     """Parse archived collector lines into samples; quarantine the lines that are not samples."""
     out = out_dir or default_out(spark, "archive", tables_dir)
-    parsed = X.parse_exposition(read_exposition_lines(spark, tables_dir))
+    parsed = X.parse_exposition(X.spread_lines(read_exposition_lines(spark, tables_dir)))
     parsed.quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
     return parsed.samples

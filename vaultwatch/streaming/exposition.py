@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from vaultwatch.operators.exposition import parse_exposition
+from vaultwatch.operators.exposition import parse_exposition, spread_lines
 
 
 def stream_exposition_ingest(lines: DataFrame, samples_path: str, quarantine_path: str, checkpoint: str,
@@ -21,7 +21,7 @@ def stream_exposition_ingest(lines: DataFrame, samples_path: str, quarantine_pat
         # Both outputs read the batch: keep it for the second write.
         batch.persist()
         try:
-            parsed = parse_exposition(batch)
+            parsed = parse_exposition(spread_lines(batch))
             parsed.samples.write.mode("overwrite").parquet(f"{samples_path.rstrip('/')}/batch_id={batch_id}")
             parsed.quarantine.write.mode("overwrite").parquet(f"{quarantine_path.rstrip('/')}/batch_id={batch_id}")
         finally:
