@@ -78,3 +78,20 @@ def test_anomalies_flag_far_runs(spark):
         if "size" in row.reasons:
             # The sketch's median is within one rank of the exact one.
             assert mad > 0 and 0.6745 * abs(row.job_bytes - med) / mad > 3.0
+
+
+def test_duration_quantiles_meet_rank_bound(spark):
+    runs = _runs(spark, "odd")
+    done = runs[(runs["type"] == "B") & (runs["status"] == "T") & runs["start_time"].notna() & runs["end_time"].notna()]
+    done = done.assign(d=(done["end_time"] - done["start_time"]).dt.total_seconds())
+    got = stats.job_duration_quantiles(spark, tables("odd")).toPandas()
+    keys = ["scrape_job", "instance", "name", "level"]
+    groups = dict(list(done.groupby(keys)))
+    assert len(got) == 2 * len(groups)
+    for row in got.itertuples():
+        values = np.sort(groups[(row.scrape_job, row.instance, row.name, row.level)]["d"].to_numpy())
+        n = len(values)
+        assert row.n_runs == n
+        target, slack = math.ceil(row.q * n), math.ceil(0.01 * n)
+        ranks = np.nonzero(np.isclose(values, row.duration_s, rtol=0, atol=1e-6))[0] + 1
+        assert any(target - slack <= r <= target + slack for r in ranks)

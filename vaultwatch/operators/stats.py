@@ -36,6 +36,25 @@ def job_bytes_quantiles(jobs: DataFrame, quantiles=(0.5, 0.9, 0.99), accuracy: i
     )
 
 
+def job_duration_quantiles(jobs: DataFrame, quantiles=(0.5, 0.9), accuracy: int = 10_000) -> DataFrame:
+    """Approximate quantiles of run duration in seconds per job level, for backup windows.
+
+    Over completed backup runs with a start and an end; one mergeable
+    ``percentile_approx`` sketch per job level.
+    """
+    keys = J.job_level_key(jobs)
+    runs = completed_backups(jobs).where(F.col("start_time").isNotNull() & F.col("end_time").isNotNull())
+    seconds = (ntz_micros("end_time") - ntz_micros("start_time")) / F.lit(1e6)
+    per_level = runs.withColumn("_d", seconds).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n_runs"),
+        F.percentile_approx("_d", list(quantiles), accuracy).alias("_values"),
+    )
+    pairs = F.arrays_zip(F.array(*[F.lit(float(q)) for q in quantiles]).alias("q"), F.col("_values").alias("v"))
+    return per_level.select(*keys, "n_runs", F.explode(pairs).alias("_p")).select(
+        *keys, "n_runs", F.col("_p.q").alias("q"), F.col("_p.v").alias("duration_s")
+    )
+
+
 def series_cardinality(history: DataFrame, relative_error: float = 0.005) -> DataFrame:
     """Approximate distinct series per target and UTC hour (HyperLogLog++).
 

@@ -35,3 +35,8 @@ def job_bytes_forecast(spark: SparkSession, tables_dir: str, settings: Settings
 def backup_size_anomalies(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Completed backup runs whose size or duration is far from their job level's median."""
     return ST.backup_size_anomalies(read_jobs(spark, tables_dir))
+
+
+def job_duration_quantiles(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Median and 90th percentile of completed backup durations per job level."""
+    return ST.job_duration_quantiles(read_jobs(spark, tables_dir))
