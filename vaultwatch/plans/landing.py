@@ -73,6 +73,8 @@ def publish_exposition_files(spark: SparkSession, tables_dir: str, settings: Set
     """Write each target's report-day snapshot as exposition text, one file per target."""
     out = out_dir or default_out(spark, "exposition", tables_dir)
     snap = M.metric_snapshot(read_jobs(spark, tables_dir), settings.report_day, settings.metric_prefix)
+    # Lines and the repeated-series report both read the snapshot: collect it once.
+    snap = snap.checkpoint(eager=True)
     rendered = X.render_exposition(snap, settings.metric_prefix)
     lines = rendered.lines.checkpoint(eager=True)
     XS.write_exposition(lines, f"{out}/files")
@@ -82,8 +84,16 @@ def publish_exposition_files(spark: SparkSession, tables_dir: str, settings: Set
 
 def ingest_exposition_archive(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT,
                               out_dir: str | None = None) -> DataFrame:
-    """Parse archived collector lines into samples; quarantine the lines that are not samples."""
+    """Parse archived collector lines into samples; quarantine the lines that are not samples.
+
+    Both outputs are landed below ``out_dir``; the samples are returned as read back.
+    """
     out = out_dir or default_out(spark, "archive", tables_dir)
-    parsed = X.parse_exposition(X.spread_lines(read_exposition_lines(spark, tables_dir)))
-    parsed.quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
-    return parsed.samples
+    lines = X.spread_lines(read_exposition_lines(spark, tables_dir)).persist()
+    try:
+        parsed = X.parse_exposition(lines)
+        parsed.samples.write.mode("overwrite").parquet(f"{out}/samples")
+        parsed.quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
+    finally:
+        lines.unpersist()
+    return spark.read.parquet(f"{out}/samples")
