@@ -1,4 +1,4 @@
-"""Exposition text: published sample values, label escaping and the parse round trip."""
+"""Exposition text: expected sample values, label escaping and the parse round trip."""
 
 from __future__ import annotations
 
@@ -20,8 +20,8 @@ def epoch(s):
     return dt.datetime(1970, 1, 1) + dt.timedelta(seconds=s)
 
 
-# Runs 2 and 4 are the latest runs behind the published samples; runs 1 and 3 make
-# the lifetime totals add up to the published summaries.
+# Runs 2 and 4 are the latest runs behind the expected sample lines; runs 1 and 3
+# make the lifetime totals add up to the expected summaries.
 GOLDEN_RUNS = [
     (1, "app1-job", "B", "F", "T", 1604797200, 1604797202, 1604797900, 2887682096, 5005),
     (2, "app1-job", "B", "F", "T", 1605790438, 1605402002, 1605402670, 2585135999, 5135),
@@ -58,7 +58,7 @@ def golden(spark):
     return spark.createDataFrame(rows, S.JOBS)
 
 
-def test_published_sample_values(golden):
+def test_expected_sample_values(golden):
     snap = M.metric_snapshot(golden, DAY)
     lines = X.render_exposition(snap).lines.orderBy("line_no").collect()
     samples = [r.line for r in lines if not r.line.startswith("#")]

@@ -103,7 +103,7 @@ def backup_size_anomalies(jobs: DataFrame, threshold: float = 3.5, min_runs: int
     (MAD) of bytes and of duration in seconds.  A run is flagged when its modified
     z-score ``0.6745 * |x - median| / MAD`` exceeds ``threshold`` (3.5 is the usual
     cut-off).  Job levels with fewer than ``min_runs`` runs, or a MAD of 0, are not
-    judged on that measure.  Medians come from ``percentile_approx`` per job level, a
+    scored on that measure.  Medians come from ``percentile_approx`` per job level, a
     mergeable sketch, then a join of the runs back to their job level's statistics.
     """
     keys = J.job_level_key(jobs)
