@@ -31,7 +31,12 @@ def ingest_catalog_export(spark: SparkSession, tables_dir: str, settings: Settin
                           out_dir: str | None = None) -> DataFrame:
     """Land the catalog export: one row per run, partitioned by schedule day."""
     out = out_dir or default_out(spark, "catalog", tables_dir)
-    runs = J.distinct_runs(read_jobs(spark, tables_dir)).withColumn("sched_day", F.to_date("sched_time"))
+    runs = read_jobs(spark, tables_dir).withColumn("sched_day", F.to_date("sched_time"))
+    # Range partitions on (day, run) give each task a contiguous slice of days, so the
+    # write makes about one file per task and day slice, and a day holding a third of
+    # all runs is split over many tasks.  Copies meet in one partition, so the
+    # removal of copies needs no further shuffle.
+    runs = J.distinct_runs(runs.repartitionByRange("sched_day", "job_id"))
     replace_table(runs, out, ["sched_day"])
     landed = spark.read.parquet(out)
     return landed.select(*runs.columns)
