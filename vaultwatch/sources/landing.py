@@ -20,14 +20,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def merge_distinct_partitions(df: DataFrame, path: str, partition: str, key: list[str] | None = None) -> None:
+def merge_distinct_partitions(df: DataFrame, path: str, partition: str, key: list[str] | None = None,
+                              spread_by: tuple[str, ...] = ()) -> None:
     """Add ``df`` to the table at ``path`` so that no row is stored twice.
 
     Only the partitions ``df`` touches are rewritten (dynamic partition overwrite),
     each with the distinct rows of its old and new content.  The merged partitions are
     checkpointed to the shared checkpoint folder first, so the write does not read the
     files it replaces.  Loading the same rows again, or overlapping loads, leave the
-    table unchanged.
+    table unchanged.  Rows are range-partitioned on ``partition`` and ``spread_by``
+    before the write, so a large partition is split over many tasks and each task
+    writes few files.
     """
     spark = df.sparkSession
     merged = df
@@ -40,7 +43,7 @@ def merge_distinct_partitions(df: DataFrame, path: str, partition: str, key: lis
     checkpoint_root(spark)
     merged = merged.checkpoint(eager=True)
     (
-        merged.repartition(partition)
+        merged.repartitionByRange(partition, *spread_by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition)
@@ -52,4 +55,4 @@ def write_history(history: DataFrame, path: str) -> None:
     """Store timestamped samples by UTC day; stored rows are never doubled."""
     from vaultwatch.functions.time import utc_day
 
-    merge_distinct_partitions(history.withColumn("day", utc_day("ts")), path, "day")
+    merge_distinct_partitions(history.withColumn("day", utc_day("ts")), path, "day", spread_by=("ts",))
