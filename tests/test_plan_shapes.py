@@ -40,3 +40,9 @@ def test_no_python_or_cartesian_in_batch_plans(spark):
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
         assert "SinglePartition" not in plan
+
+
+def test_period_filter_reaches_the_history_scan(spark):
+    plan = plan_text(dashboards.instant_vector(spark, tables("sf0.01")))
+    scans = [line for line in plan.split("\n") if "FileScan parquet" in line]
+    assert scans and all("PushedFilters: [IsNotNull(ts), GreaterThan(ts," in line for line in scans)
