@@ -126,3 +126,19 @@ def test_parse_odd_lines(spark):
     quarantined = sorted(r.line_no for r in parsed.quarantine.collect())
     assert quarantined == [6, 7, 10]
     assert parsed.counts.get["lines"] == 3
+
+
+def test_random_label_values_round_trip(spark):
+    # Made-up job names mixing escapes, quotes, newlines, braces, commas and non-ASCII text.
+    rng = __import__("random").Random(5)
+    alphabet = ['a', 'Z', '\\', '"', '\n', '{', '}', ',', '=', ' ', 'ä', '☃', 'n', '\\n']
+    names = sorted({"".join(rng.choice(alphabet) for _ in range(rng.randint(1, 12))) for _ in range(60)})
+    rows = [("backup_summary_job_files_total", "prod", "bdir:9625", n, "F", None, float(i)) for i, n in enumerate(names)]
+    samples = spark.createDataFrame(rows, S.SAMPLES)
+    lines = X.render_exposition(samples).lines.withColumn(
+        "file", F.lit("archive/2026-03-30/bdir_9625/20260330T000000Z.prom")
+    ).select("file", "line_no", "line")
+    parsed = X.parse_exposition(lines)
+    assert parsed.quarantine.count() == 0
+    got = sorted((r.name, r.value) for r in parsed.samples.collect())
+    assert got == sorted((n, float(i)) for i, n in enumerate(names))
