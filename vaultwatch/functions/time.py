@@ -15,10 +15,6 @@ from pyspark.sql import functions as F
 _MICROS = 1_000_000
 
 
-def _epoch_ntz() -> Column:
-    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-
-
 def ntz_literal(value: dt.date | dt.datetime) -> Column:
     """A ``timestamp_ntz`` literal for a date or naive datetime, with no zone shift."""
     if isinstance(value, dt.datetime):
@@ -27,8 +23,17 @@ def ntz_literal(value: dt.date | dt.datetime) -> Column:
 
 
 def ntz_micros(c: Column | str) -> Column:
-    """Microseconds from 1970-01-01 00:00:00 of a wall-clock timestamp read as UTC."""
-    return F.timestamp_diff("MICROSECOND", _epoch_ntz(), F.col(c) if isinstance(c, str) else c)
+    """Microseconds from 1970-01-01 00:00:00 of a wall-clock timestamp read as UTC.
+
+    Built from the value's date and time fields, which involve no time zone: a
+    conversion through the session zone would shift wall-clock times that fall in a
+    daylight-saving gap of that zone.
+    """
+    col = F.col(c) if isinstance(c, str) else c
+    days = F.datediff(F.to_date(col), F.lit("1970-01-01").cast("date")).cast("long")
+    seconds = (F.hour(col) * 3600 + F.minute(col) * 60).cast("long")
+    fraction = (F.date_part(F.lit("SECOND"), col) * F.lit(_MICROS)).cast("long")
+    return days * F.lit(86_400 * _MICROS) + seconds * F.lit(_MICROS) + fraction
 
 
 def round_half_even_div(numerator: Column, divisor: int) -> Column:
@@ -64,14 +69,23 @@ def calendar_day(c: Column | str) -> Column:
 def format_epoch(c: Column | str) -> Column:
     """Epoch seconds as ``yyyy-MM-dd HH:mm:ss`` text in UTC; 0 and null become null.
 
-    Fractions of a second are dropped.
+    Fractions of a second are dropped.  The text is built from the calendar date and
+    the seconds of the day, so no session time zone takes part.
     """
     col = F.col(c) if isinstance(c, str) else c
     secs = F.floor(col).cast("long")
-    wall = F.timestamp_add("SECOND", secs, _epoch_ntz())
-    return F.when(col.isNull() | (col == 0), F.lit(None).cast("string")).otherwise(
-        F.date_format(wall, "yyyy-MM-dd HH:mm:ss")
+    days = F.floor(secs / F.lit(86_400)).cast("long")
+    of_day = secs - days * F.lit(86_400)
+
+    def two(x: Column) -> Column:
+        return F.lpad(x.cast("string"), 2, "0")
+
+    text = F.concat(
+        F.date_format(F.date_add(F.lit("1970-01-01").cast("date"), days.cast("int")), "yyyy-MM-dd"),
+        F.lit(" "), two(F.floor(of_day / 3600)), F.lit(":"), two(F.floor(F.pmod(of_day, F.lit(3600)) / 60)),
+        F.lit(":"), two(F.pmod(of_day, F.lit(60))),
     )
+    return F.when(col.isNull() | (col == 0), F.lit(None).cast("string")).otherwise(text)
 
 
 def instant_micros(c: Column | str) -> Column:
