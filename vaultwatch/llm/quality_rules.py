@@ -118,7 +118,8 @@ def choose_cutoffs(counts: DataFrame, labels: DataFrame, stratum: str, risk: flo
     tally = tally.select(
         "stratum", "rule", F.col("step").alias("cutoff"), F.sum("good").over(group).alias("n"),
         F.sum("good").over(above).alias("lost"), F.sum("bad").over(above).alias("caught"), F.sum("bad").over(group).alias("n_bad"))
-    tests = tally.agg(F.countDistinct(F.struct("stratum", "rule")).alias("tests"))
+    tally = settle(tally)
+    tests = max(1, tally.select("stratum", "rule").distinct().count())
     share = risk / len(RULES)
 
     @F.pandas_udf("double")
@@ -130,8 +131,7 @@ def choose_cutoffs(counts: DataFrame, labels: DataFrame, stratum: str, risk: flo
     gain = F.col("caught") / F.col("n_bad") - 10 * F.col("lost") / F.col("n")
     return (
         tally.where("cutoff > 0 and caught > 0 and n > 0").withColumn("chance", chance("lost", "n"))
-        .join(F.broadcast(tests))  # one row
-        .where(F.col("chance") <= error / F.col("tests")).where(gain > 0)
+        .where(F.col("chance") <= error / tests).where(gain > 0)
         .groupBy("stratum", "rule").agg(F.max_by("cutoff", F.struct(gain, "cutoff")).alias("cutoff"))
     )
 
