@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vaultwatch.llm import near_dedup as N
 from vaultwatch.llm import quality_rules as Q
 
 
@@ -16,3 +17,8 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = Q.judge(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"))
     return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                         "base_failed", "kept", "failed_rules")
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The near-duplicate group of every document."""
+    return N.group(table(spark, tables_dir, "documents"))
