@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vaultwatch.llm import near_dedup as N
 from vaultwatch.llm import quality_rules as Q
+from vaultwatch.llm import substring_dedup as S
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -22,3 +24,9 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate group of every document."""
     return N.group(table(spark, tables_dir, "documents"))
+
+
+def without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without passages that earlier documents hold."""
+    found = S.remove_repeats(table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
