@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from vaultwatch.llm import near_dedup as N
 from vaultwatch.llm import quality_rules as Q
+from vaultwatch.llm import source_mix as M
 from vaultwatch.llm import substring_dedup as S
 
 
@@ -30,3 +31,9 @@ def without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame
     """What is left of every document without passages that earlier documents hold."""
     found = S.remove_repeats(table(spark, tables_dir, "documents"))
     return found.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words taken of every document when sources are mixed 3 : 1 : 2 at 150% of the corpus."""
+    found = M.plan(table(spark, tables_dir, "documents"))
+    return found.select("row.doc_id", "size", "source_size", "target", "taken")
