@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from vaultwatch.llm import near_dedup as N
 from vaultwatch.llm import quality_rules as Q
+from vaultwatch.llm import secret_scan as X
 from vaultwatch.llm import source_mix as M
 from vaultwatch.llm import substring_dedup as S
 
@@ -37,3 +38,13 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words taken of every document when sources are mixed 3 : 1 : 2 at 150% of the corpus."""
     found = M.plan(table(spark, tables_dir, "documents"))
     return found.select("row.doc_id", "size", "source_size", "target", "taken")
+
+
+def secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Places of the secrets in every document, with how many of them look live."""
+    found = X.scan(table(spark, tables_dir, "documents"))
+    base = F.filter("secrets", lambda s: s["kind"] != "key")
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+    return found.select(
+        "doc_id", count("assign"), count("access"), count("hex"), F.sha2(X.listed(base), 256).alias("base_sha256"),
+        X.listed(F.col("secrets")).alias("spans"), F.size(F.filter("secrets", lambda s: s["live"])).alias("n_live"))
