@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import os
+import zlib
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +14,8 @@ from vaultwatch.llm import quality_rules as Q
 from vaultwatch.llm import secret_scan as X
 from vaultwatch.llm import source_mix as M
 from vaultwatch.llm import substring_dedup as S
+from vaultwatch.llm import token_files as E
+from vaultwatch.llm.storage import new_path
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -48,3 +54,15 @@ def secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select(
         "doc_id", count("assign"), count("access"), count("hex"), F.sha2(X.listed(base), 256).alias("base_sha256"),
         X.listed(F.col("secrets")).alias("spans"), F.size(F.filter("secrets", lambda s: s["live"])).alias("n_live"))
+
+
+def token_files(spark: SparkSession, tables_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Where every document's token ids lie in the written shards, with their checksum."""
+    path = new_path(spark)
+    E.write(table(spark, tables_dir, "documents"), path, tokenizer or f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json", 1)
+
+    @F.pandas_udf("bigint")
+    def crc32(ids: pd.Series) -> pd.Series:
+        return ids.map(lambda x: zlib.crc32(x.astype("<u4").tobytes()))
+
+    return E.read(spark, path).select("doc_id", "start", F.size("ids").cast("bigint").alias("n_tokens"), crc32("ids").alias("ids_crc32"))
