@@ -9,7 +9,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vaultwatch.llm import compression_quality as C
 from vaultwatch.llm import near_dedup as N
+from vaultwatch.llm import piece_codec as P
 from vaultwatch.llm import quality_rules as Q
 from vaultwatch.llm import secret_scan as X
 from vaultwatch.llm import source_mix as M
@@ -66,3 +68,19 @@ def token_files(spark: SparkSession, tables_dir: str, tokenizer: str | None = No
         return ids.map(lambda x: zlib.crc32(x.astype("<u4").tobytes()))
 
     return E.read(spark, path).select("doc_id", "start", F.size("ids").cast("bigint").alias("n_tokens"), crc32("ids").alias("ids_crc32"))
+
+
+def piece_round_trip(spark: SparkSession, tables_dir: str, model: str | None = None) -> DataFrame:
+    """Digests of every document's piece ids and of the text that they decode to."""
+    model = model or f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model"
+    found = P.decode(P.encode(table(spark, tables_dir, "documents"), model), model)
+    return found.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
+                        F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def compression_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quality score of every document, learned without a fifth of the labels."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labels = table(spark, tables_dir, "labels").where(~held_out)
+    found = C.score(table(spark, tables_dir, "documents"), labels)
+    return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
