@@ -12,7 +12,9 @@ end (u64 each); low bits; high bits; ids.  Bit strings fill whole bytes, lowest
 from __future__ import annotations
 
 import itertools
+import json
 import os
+import re
 import struct
 from collections.abc import Iterator
 from functools import cache
@@ -26,9 +28,9 @@ from vaultwatch.llm.words import chunks
 
 MAGIC, HEADER = b"EFT1", struct.Struct("<4sIQQQ")
 #: Ids after which a shard ends with the document at hand.
-SHARD_IDS = 1 << 22
+SHARD_IDS = 1 << 21
 #: Words whose ids a worker keeps at hand.
-KNOWN_WORDS = 1 << 20
+KNOWN_WORDS = 400_000
 SELECT_STEP = 256
 
 
@@ -88,32 +90,67 @@ class Shard:
 
 
 class WordEncoder:
-    """Token ids of texts, for tokenizers whose tokens never reach across white space."""
+    """Token ids of texts, for tokenizers that drop white space, so that each word stands alone.
+
+    Where the tokenizer lowers letters and marks the ends of words, a plain word and the marks
+    after it are encoded apart: many words then differ only in what the library need not see.
+    """
 
     def __init__(self, path: str) -> None:
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[bytes, np.ndarray] = {}
-
-    def __call__(self, texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts, one after the other, and their number in each text."""
+        self.whole = Tokenizer.from_file(path)
+        self.known: dict[bytes, bytes] = {}
+        self.parts: dict[str, bytes] = {"": b""}
+        settings = json.loads(self.whole.to_str())
+        suffix = settings["model"].get("end_of_word_suffix")
+        self.splits = bool(suffix) and "Lowercase" in json.dumps(settings["normalizer"])
+        if self.splits:
+            self.plain = Tokenizer.from_file(path)
+            self.plain.normalizer = normalizers.Sequence([])
+            self.plain.pre_tokenizer = pre_tokenizers.Sequence(
+                [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+            vocabulary = self.whole.get_vocab()
+            self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
+            self.ends[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+
+    def encode_plain(self, words: list[str]) -> Iterator[bytes]:
+        """Ids of words of small letters, many in one call; the last token of each marks its end."""
+        for at in range(0, len(words), 1000):
+            ids = np.array(self.plain.encode(" ".join(words[at:at + 1000]), add_special_tokens=False).ids, np.uint32)
+            data, ends = ids.tobytes(), (4 * np.flatnonzero(self.ends[ids]) + 4).tolist()
+            yield from (data[a:b] for a, b in zip([0, *ends], ends, strict=False))
+
+    def encode_words(self, words: list[str]) -> Iterator[bytes]:
+        for found in self.whole.encode_batch_fast(words, add_special_tokens=False):
+            yield np.array(found.ids, np.uint32).tobytes()
+
+    def learn(self, words: list[bytes]) -> None:
+        texts = [w.decode() for w in words]
+        split = [PLAIN.fullmatch(t.lower()) if self.splits else None for t in texts]
+        rest = [(w, t) for w, t, s in zip(words, texts, split, strict=True) if s is None]
+        self.known.update(zip((w for w, _ in rest), self.encode_words([t for _, t in rest]), strict=True))
+        split = [(w, s[1], s[2]) for w, s in zip(words, split, strict=True) if s]
+        if len(self.parts) > KNOWN_WORDS:
+            self.parts = {"": b""}
+        for which, encode in ((1, self.encode_plain), (2, self.encode_words)):
+            new = list({s[which] for s in split}.difference(self.parts))
+            self.parts.update(zip(new, encode(new), strict=True))
+        self.known.update((w, self.parts[core] + self.parts[marks]) for w, core, marks in split)
+
+    def __call__(self, texts: list[bytes | None]) -> list[bytes]:
+        """The ids of each text as 32-bit integers."""
         words = [(t or b"").split() for t in texts]
-        flat = list(itertools.chain.from_iterable(words))
-        number: dict[bytes, int] = {}
-        places = np.fromiter((number.setdefault(w, len(number)) for w in flat), np.int64, len(flat))
-        if len(self.known) + len(number) > KNOWN_WORDS:
+        distinct = set(itertools.chain.from_iterable(words))
+        if len(self.known) > KNOWN_WORDS:
             self.known.clear()
-        new = [w for w in number if w not in self.known]
-        for w, e in zip(new, self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False), strict=True):
-            self.known[w] = np.array(e.ids, np.uint32).tobytes()
-        of_word = [self.known[w] for w in number]
-        ids = np.frombuffer(b"".join([of_word[i] for i in places.tolist()]), np.uint32)
-        sizes = np.fromiter(map(len, of_word), np.int64, len(of_word)) // 4
-        per_word = np.r_[0, np.cumsum(sizes[places])] if len(flat) else np.zeros(1, np.int64)
-        ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)))
-        return ids, np.diff(per_word[ends], prepend=0)
+        self.learn(list(distinct.difference(self.known)))
+        return [b"".join(map(self.known.__getitem__, w)) for w in words]
+
+
+#: A word of small letters that are composed as they are, and ASCII marks after it.
+PLAIN = re.compile("([a-zß-öø-ÿ]+)([!-&(-/:-@[-`{-~]*)")
 
 
 @cache
@@ -134,6 +171,7 @@ def write(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> None:
         from pyspark import TaskContext
 
         encode = encoder(tokenizer)
+        end = np.uint32(end_id).tobytes()
         part, shard = TaskContext.get().partitionId(), 0
         doc_ids, ids, sizes, held = [], [], [], 0
 
@@ -144,12 +182,11 @@ def write(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> None:
                  pa.array([held], pa.int64()), pa.array([data], pa.binary())], names=["part", "shard", "doc_ids", "n_ids", "data"])
 
         for batch, texts in chunks(batches):
-            found, n = encode(texts)
-            found = np.insert(found, np.cumsum(n), end_id)
+            found = encode(texts)
             doc_ids.append(batch.column("doc_id").to_pylist())
-            ids.append(found)
-            sizes.append(n + 1)
-            held += len(found)
+            ids.append(np.frombuffer(b"".join([part for f in found for part in (f, end)]), np.uint32))
+            sizes.append(np.fromiter(map(len, found), np.int64, len(found)) // 4 + 1)
+            held += len(ids[-1])
             if held >= SHARD_IDS:
                 yield done()
                 shard += 1
