@@ -17,6 +17,7 @@ from vaultwatch.llm import secret_scan as X
 from vaultwatch.llm import source_mix as M
 from vaultwatch.llm import substring_dedup as S
 from vaultwatch.llm import token_files as E
+from vaultwatch.llm import vector_dedup as V
 from vaultwatch.llm.storage import new_path
 
 
@@ -84,3 +85,8 @@ def compression_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     labels = table(spark, tables_dir, "labels").where(~held_out)
     found = C.score(table(spark, tables_dir, "documents"), labels)
     return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The near-duplicate group of every embedding."""
+    return V.group(table(spark, tables_dir, "embeddings"))
