@@ -24,13 +24,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from vaultwatch.llm.storage import settle
 from vaultwatch.llm.words import chunks
 
 MAGIC, HEADER = b"EFT1", struct.Struct("<4sIQQQ")
 #: Ids after which a shard ends with the document at hand.
-SHARD_IDS = 1 << 21
+SHARD_IDS = 1 << 19
 #: Words whose ids a worker keeps at hand.
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 500_000
+#: Bytes of words that are worth keeping: longer ones seldom come again.
+SHORT = 14
 SELECT_STEP = 256
 
 
@@ -92,8 +95,8 @@ class Shard:
 class WordEncoder:
     """Token ids of texts, for tokenizers that drop white space, so that each word stands alone.
 
-    Where the tokenizer lowers letters and marks the ends of words, a plain word and the marks
-    after it are encoded apart: many words then differ only in what the library need not see.
+    Where the tokenizer lowers letters and marks the ends of words, ASCII letters are lowered and
+    the marks after a word cut off beforehand: far fewer distinct words are then left to encode.
     """
 
     def __init__(self, path: str) -> None:
@@ -102,11 +105,11 @@ class WordEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.whole = Tokenizer.from_file(path)
         self.known: dict[bytes, bytes] = {}
-        self.parts: dict[str, bytes] = {"": b""}
         settings = json.loads(self.whole.to_str())
+        self.special = [t["content"].lower().encode() for t in settings["added_tokens"]]
         suffix = settings["model"].get("end_of_word_suffix")
-        self.splits = bool(suffix) and "Lowercase" in json.dumps(settings["normalizer"])
-        if self.splits:
+        self.lowers = bool(suffix) and "Lowercase" in json.dumps(settings["normalizer"])
+        if self.lowers:
             self.plain = Tokenizer.from_file(path)
             self.plain.normalizer = normalizers.Sequence([])
             self.plain.pre_tokenizer = pre_tokenizers.Sequence(
@@ -115,42 +118,40 @@ class WordEncoder:
             self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
             self.ends[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
 
-    def encode_plain(self, words: list[str]) -> Iterator[bytes]:
-        """Ids of words of small letters, many in one call; the last token of each marks its end."""
-        for at in range(0, len(words), 1000):
-            ids = np.array(self.plain.encode(" ".join(words[at:at + 1000]), add_special_tokens=False).ids, np.uint32)
+    def split(self, text: bytes) -> list[bytes]:
+        if self.lowers:
+            low = text.lower()
+            if not any(token in low for token in self.special):
+                return MARKS.sub(rb"\1 \2", low).split()
+        return text.split()
+
+    def encode_words(self, words: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
+        """Each word with its ids; words of small letters go many to a call, as their last tokens show their ends."""
+        plain = [w for w in words if self.lowers and PLAIN.fullmatch(w.decode())]
+        for at in range(0, len(plain), 1000):
+            part = plain[at:at + 1000]
+            ids = np.array(self.plain.encode(b" ".join(part).decode(), add_special_tokens=False).ids, np.uint32)
             data, ends = ids.tobytes(), (4 * np.flatnonzero(self.ends[ids]) + 4).tolist()
-            yield from (data[a:b] for a, b in zip([0, *ends], ends, strict=False))
-
-    def encode_words(self, words: list[str]) -> Iterator[bytes]:
-        for found in self.whole.encode_batch_fast(words, add_special_tokens=False):
-            yield np.array(found.ids, np.uint32).tobytes()
-
-    def learn(self, words: list[bytes]) -> None:
-        texts = [w.decode() for w in words]
-        split = [PLAIN.fullmatch(t.lower()) if self.splits else None for t in texts]
-        rest = [(w, t) for w, t, s in zip(words, texts, split, strict=True) if s is None]
-        self.known.update(zip((w for w, _ in rest), self.encode_words([t for _, t in rest]), strict=True))
-        split = [(w, s[1], s[2]) for w, s in zip(words, split, strict=True) if s]
-        if len(self.parts) > KNOWN_WORDS:
-            self.parts = {"": b""}
-        for which, encode in ((1, self.encode_plain), (2, self.encode_words)):
-            new = list({s[which] for s in split}.difference(self.parts))
-            self.parts.update(zip(new, encode(new), strict=True))
-        self.known.update((w, self.parts[core] + self.parts[marks]) for w, core, marks in split)
+            yield from zip(part, (data[a:b] for a, b in zip([0, *ends], ends, strict=False)), strict=True)
+        rest = list(set(words).difference(plain))
+        for word, found in zip(rest, self.whole.encode_batch_fast([w.decode() for w in rest], add_special_tokens=False), strict=True):
+            yield word, np.array(found.ids, np.uint32).tobytes()
 
     def __call__(self, texts: list[bytes | None]) -> list[bytes]:
         """The ids of each text as 32-bit integers."""
-        words = [(t or b"").split() for t in texts]
-        distinct = set(itertools.chain.from_iterable(words))
+        words = [self.split(t or b"") for t in texts]
+        ids = {w: self.known.get(w) for w in set(itertools.chain.from_iterable(words))}
+        found = dict(self.encode_words([w for w, i in ids.items() if i is None]))
+        ids.update(found)
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
-        self.learn(list(distinct.difference(self.known)))
-        return [b"".join(map(self.known.__getitem__, w)) for w in words]
+        self.known.update((w, i) for w, i in found.items() if len(w) <= SHORT)
+        return [b"".join(map(ids.__getitem__, w)) for w in words]
 
 
-#: A word of small letters that are composed as they are, and ASCII marks after it.
-PLAIN = re.compile("([a-zß-öø-ÿ]+)([!-&(-/:-@[-`{-~]*)")
+#: Small letters that are composed as they are; ASCII marks between a word and white space.
+PLAIN = re.compile("[a-zß-öø-ÿ]+")
+MARKS = re.compile(rb"([a-z])([!-&(-/:-@[-`{-~]+)(?![^ \t-\r])")
 
 
 @cache
@@ -203,7 +204,7 @@ def read(spark: SparkSession, path: str) -> DataFrame:
     """The documents of written shards: ``doc_id``, ``start`` (ids of all documents before it) and ``ids``."""
     shards = spark.read.parquet(path)
     order = Window.orderBy("part", "shard").rowsBetween(Window.unboundedPreceding, -1)  # a row per shard
-    starts = shards.select("part", "shard", F.coalesce(F.sum("n_ids").over(order), F.lit(0)).alias("first"))
+    starts = settle(shards.select("part", "shard", F.coalesce(F.sum("n_ids").over(order), F.lit(0)).alias("first")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
