@@ -168,7 +168,8 @@ def confirm(docs: DataFrame, families: DataFrame) -> DataFrame:
     members = members.withColumn("part", part).select(
         "doc_id", "family", F.explode(F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda other: F.struct(
             F.least(other, F.col("part")).alias("low"), F.greatest(other, F.col("part")).alias("high")))).alias("pair"))
-    texts = docs.select("doc_id", "text").join(members, "doc_id")
+    # Sorted on both sides at every size: the members grow with the corpus, so none is broadcast.
+    texts = docs.select("doc_id", "text").join(members.hint("merge"), "doc_id")
 
     def run(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
         ids, found, sizes = [], [], []
