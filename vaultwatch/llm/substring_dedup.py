@@ -16,6 +16,7 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -109,7 +110,9 @@ def expand(docs: DataFrame) -> DataFrame:
     """The edges of those paths of each document that are listed in ``part``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in chunks(batches):
+        # Filtered here and not before, so that the texts are shuffled once for both readers.
+        some = (b.filter(pc.greater(pc.list_value_length(b.column("part")), 0)) for b in batches)
+        for batch, texts in chunks(some):
             t = read_texts(texts, (FIRST, SECOND))
             edges, number, _, path = cut(t)
             at = edges[np.flatnonzero(np.diff(number, prepend=-1))]
@@ -118,7 +121,7 @@ def expand(docs: DataFrame) -> DataFrame:
                         for x, h in zip((FIRST, SECOND), t.hashes, strict=True))
             yield meet(one, two, batch.column("doc_id").to_numpy()[t.text[edges]])
 
-    return docs.select("doc_id", "text", "part").where(F.size("part") > 0).mapInArrow(run, MATCHES)
+    return docs.select("doc_id", "text", "part").mapInArrow(run, MATCHES)
 
 
 def matched(rows: DataFrame) -> DataFrame:
