@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame
 from vaultwatch.llm.words import chunks
 
 SPACE = "▁"
-#: Words and pairs of pieces that a worker keeps at hand.
-KNOWN = 1 << 20
+#: Words and pairs of pieces that a worker keeps at hand, and characters of words worth keeping.
+KNOWN, SHORT = 250_000, 14
 NORMAL, UNUSED, BYTE = 1, 5, 6
 
 
@@ -116,7 +116,9 @@ class PieceModel:
         for word in WORDS.findall(SPACE + text.replace(" ", SPACE)) if text else ():
             ids = known.get(word)
             if ids is None:
-                ids = known[word] = np.array(self.word_ids(word), np.int32).tobytes()
+                ids = np.array(self.word_ids(word), np.int32).tobytes()
+                if len(word) <= SHORT:
+                    known[word] = ids
             parts.append(ids)
         parts.append(np.int32(self.end_id).tobytes())
         return np.frombuffer(b"".join(parts), np.int32)
