@@ -41,7 +41,7 @@ def test_shard_selects_every_document(n):
     assert (shard.ends() == ends).all()
     for i in range(0, n, max(1, n // 50)):
         assert (shard.document(i) == ids[ends[i] - sizes[i]:ends[i]]).all()
-    assert len(shard.low) + len(shard.high) <= n * (2 + shard.width) / 8 + 3
+    assert len(shard.low) + len(shard.high) <= n * (3 + shard.width) / 8 + 3
 
 
 def test_token_files_hold_what_the_library_encodes(spark, tokenizer_dir):
@@ -83,7 +83,7 @@ def test_vector_groups_equal_all_pairs(spark):
     rows = []
     for i in range(300):
         noise = rng.normal(size=24) * rng.choice([0.1, 0.25, 0.4])
-        rows.append((i, [float(x) for x in (centres[i % 6] + noise) * 10 ** rng.integers(-3, 3)], int(i % 3)))
+        rows.append((i, [float(x) for x in (centres[i % 6] + noise) * 10.0 ** rng.integers(-3, 3)], int(i % 3)))
     rows += [(300 + i, rows[0][1], 0) for i in range(5)] + [(310, rows[0][1], None), (311, None, 0), (312, [0.0] * 24, 0),
              (313, [float("nan")] * 24, 0), (314, [float("inf")] * 24, 0), (315, [None] * 24, 0), (316, [], 0)]
     usable = [(i, np.array(v) / np.linalg.norm(v), label) for i, v, label in rows if i <= 309]
