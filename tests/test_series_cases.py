@@ -143,3 +143,10 @@ def test_alert_watches_the_named_class(spark):
     assert waiting[600] == "pending" and waiting[900] == "alerting" and waiting[300] == "no_data"
     with pytest.raises(ValueError):
         A.alert_state_report(h, "errors", ev)
+
+
+def test_multiply_fails_on_a_collision_whatever_is_read(spark):
+    left = spark.createDataFrame([("a", 2)], "name string, series_count bigint")
+    right = spark.createDataFrame([("a", 1.0), ("a", 2.0)], "name string, value double")
+    with pytest.raises(Exception, match="many-to-many match"):
+        P.vector_multiply(left, right, ["name"]).count()

@@ -103,6 +103,9 @@ def _label(pairs, label: str):
     return F.when(F.size(hit) > 0, unescape_label_value(inner))
 
 
+_MAX_MILLIS = (2**63 - 1) // 1000
+
+
 def _parse_value(text):
     return (
         F.when(text.isin("+Inf", "Inf"), F.lit(float("inf")))
@@ -138,7 +141,11 @@ def parse_exposition(lines: DataFrame) -> Parsed:
     # One pass of the full grammar: a matching line becomes its four parts joined by
     # _SEP; any other line is left as it was.
     parts = F.regexp_replace(F.col("_text"), SAMPLE_LINE, f"$1{_SEP}$2{_SEP}$3{_SEP}$4")
-    df = df.withColumn("_parts", parts).withColumn("_ok", F.col("_parts") != F.col("_text"))
+    df = df.withColumn("_parts", parts)
+    # A timestamp beyond what microseconds can hold makes the line invalid, not the job.
+    last = F.substring_index("_parts", _SEP, -1)
+    timed = (last == "") | F.coalesce(last.try_cast("bigint").between(-_MAX_MILLIS, _MAX_MILLIS), F.lit(False))
+    df = df.withColumn("_ok", (F.col("_parts") != F.col("_text")) & timed)
     # Name, value and milliseconds cannot hold the separator; the labels in the middle
     # are whatever lies between them.
     p = F.col("_parts")

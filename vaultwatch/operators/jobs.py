@@ -121,7 +121,9 @@ def latest_record(runs: DataFrame) -> DataFrame:
 
 def latest_jobs(jobs: DataFrame) -> DataFrame:
     """The newest backup run of every job level as the latest-job record."""
-    return latest_record(latest_runs(jobs))
+    keys = job_level_key(jobs)
+    needed = jobs.select("job_id", *keys, "type", "status", "sched_time", "start_time", "end_time", "job_bytes", "job_files")
+    return latest_record(latest_runs(needed))
 
 
 def scheduled_names(jobs: DataFrame, day: dt.date) -> DataFrame:

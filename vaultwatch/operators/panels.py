@@ -122,13 +122,14 @@ def vector_multiply(left: DataFrame, right: DataFrame, on: list[str], left_value
     right_groups = right.groupBy(*on).agg(
         F.count(F.lit(1)).alias("_matches"), F.max(right_value).alias("_right")
     )
-    joined = left.join(right_groups, on)
-    value = F.when(
+    # Checked in a filter, so that the error does not depend on which columns are read.
+    single = F.when(
         F.col("_matches") > 1,
         F.raise_error(F.concat(F.lit("many-to-many match: a left series matches "),
-                               F.col("_matches").cast("string"), F.lit(" right series"))),
-    ).otherwise(F.col(left_value) * F.col("_right"))
-    return joined.select(*on, value.cast("double").alias("value"))
+                               F.col("_matches").cast("string"), F.lit(" right series"))).cast("boolean"),
+    ).otherwise(F.lit(True))
+    joined = left.join(right_groups, on).where(single)
+    return joined.select(*on, (F.col(left_value) * F.col("_right")).cast("double").alias("value"))
 
 
 def failed_jobs(history: DataFrame, at: dt.datetime, status: str = "f",
