@@ -12,8 +12,9 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, cached_property
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -30,7 +31,6 @@ class PieceModel:
     """A BPE model with byte fallback whose pieces hold spaces only in front."""
 
     def __init__(self, path: str) -> None:
-        import ahocorasick
         from sentencepiece import sentencepiece_model_pb2 as proto
 
         with open(path, "rb") as file:
@@ -46,14 +46,19 @@ class PieceModel:
             self.texts[i] = bytes([value])
         if any(SPACE in p.lstrip(SPACE) or "\n" in p for p in self.ids):
             raise ValueError("pieces that reach across words are not supported")
-        self.finder = ahocorasick.Automaton()
-        for piece in self.ids:
-            if len(piece) == 1 or self.merge(piece) == [piece]:
-                self.finder.add_word(piece, len(piece))
-        self.finder.make_automaton()
         self.pairs: dict[tuple[str, str], bool] = {}
         self.known: dict[str, bytes] = {}
 
+    @cached_property
+    def finder(self) -> ahocorasick.Automaton:
+        """Finds all pieces in a word; workers that only decode never build it."""
+        finder = ahocorasick.Automaton()
+        for piece in self.ids:
+            if len(piece) == 1 or self.merge(piece) == [piece]:
+                finder.add_word(piece, len(piece))
+        finder.make_automaton()
+        return finder
+
     def merge(self, text: str) -> list[str]:
         """The pieces of a short text by merging the best pair, the leftmost of equals, again and again."""
         parts = list(text)
