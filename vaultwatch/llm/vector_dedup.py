@@ -85,19 +85,17 @@ def group(vectors: DataFrame, vec_id: str = "vec_id", embedding: str = "embeddin
     units = settle(units.withColumn("width", F.length("unit")).withColumn("same", F.sha2("unit", 256)))
     first = settle(units.groupBy("label", "width", "same").agg(F.min("vec_id").alias("first"), F.count(F.lit(1)).alias("copies")))
     single = units.join(first, ["label", "width", "same"]).where("vec_id = first").dropDuplicates(["vec_id"])
-    links = [single.where("false").select(F.col("vec_id").alias("a"), F.col("vec_id").alias("b"))]
+    links = [single.where("false").select(F.col("vec_id").alias("a"), F.col("vec_id").alias("b"), F.col("copies").alias("others"))]
     for (width,) in units.select("width").distinct().collect():
-        links.append(tiled_links(settle(single.where(F.col("width") == width).select("vec_id", "label", "unit"))))
+        links.append(tiled_links(settle(single.where(F.col("width") == width).select("vec_id", "label", "copies", "unit"))))
     found = links[0]
     for more in links[1:]:
         found = found.union(more)
     found = settle(found)
     copies = units.join(first, ["label", "width", "same"]).select("vec_id", "first", "copies")
     members = settle(copies)
-    weight = members.where("vec_id = first").select(F.col("first").alias("b"), "copies").distinct()
-    both = found.union(found.select("b", "a"))
-    degree = both.join(weight, "b").groupBy("a").agg(F.sum("copies").alias("others")).withColumnRenamed("a", "first")
-    reached = smallest_reachable(found.union(members.where("vec_id <> first").select("vec_id", "first")))
+    degree = found.groupBy(F.col("a").alias("first")).agg(F.sum("others").alias("others"))
+    reached = smallest_reachable(found.select("a", "b").union(members.where("vec_id <> first").select("vec_id", "first")))
     linked = members.join(degree, "first", "left").join(reached, F.col("vec_id") == F.col("node"), "left").select(
         F.col("vec_id").alias("of"), (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"), "component").distinct()
     return (
@@ -108,18 +106,23 @@ def group(vectors: DataFrame, vec_id: str = "vec_id", embedding: str = "embeddin
 
 
 def tiled_links(units: DataFrame) -> DataFrame:
-    """Links ``a, b`` between distinct unit vectors of one width."""
+    """How distinct unit vectors of one width are linked: ``a, b, others``, a row per vector and pair of tiles.
+
+    ``others`` counts the vectors, copies included, that ``a`` is linked with in the pair of tiles,
+    and ``b`` is the smallest one it reaches there.  So a dense group gives a row per vector and
+    pair of tiles, not one per link.
+    """
     axes = principal_axes(units)
 
     def turn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data = np.frombuffer(b"".join(batch.column("unit").to_pylist()), float).reshape(-1, len(axes)) @ axes
             yield pa.RecordBatch.from_arrays(
-                [*batch.select(["vec_id", "label"]).columns, pa.array(data[:, 0]), pa.array([x.tobytes() for x in data], pa.binary())],
-                names=["vec_id", "label", "place", "unit"])
+                [*batch.select(["vec_id", "label", "copies"]).columns, pa.array(data[:, 0]), pa.array([x.tobytes() for x in data], pa.binary())],
+                names=["vec_id", "label", "copies", "place", "unit"])
 
     kind = units.schema["label"].dataType.simpleString()
-    turned = units.mapInArrow(turn, f"vec_id bigint, label {kind}, place double, unit binary")
+    turned = units.mapInArrow(turn, f"vec_id bigint, label {kind}, copies bigint, place double, unit binary")
     # Vectors of a label in slices of the first axis; a slice of many vectors has several tiles.
     reach = (2 * (1 - COSINE)) ** 0.5  # the distance of two unit vectors at the threshold
     turned = turned.withColumn("slice", F.floor(F.col("place") / reach + 1e-9))
@@ -130,17 +133,34 @@ def tiled_links(units: DataFrame) -> DataFrame:
     meets = turned.select("label", "slice", "tile").distinct().join(other, "label").where(
         "slice_b = slice + 1 or (slice_b = slice and tile_b >= tile)")
     left = meets.join(turned, ["label", "slice", "tile"]).withColumn("side", F.lit(0))
-    right = meets.join(turned.select("label", F.col("slice").alias("slice_b"), F.col("tile").alias("tile_b"), "vec_id", "unit"),
+    right = meets.join(turned.select("label", F.col("slice").alias("slice_b"), F.col("tile").alias("tile_b"), "vec_id", "copies", "unit"),
                        ["label", "slice_b", "tile_b"]).withColumn("side", F.lit(1))
     key = ["label", "slice", "tile", "slice_b", "tile_b"]
-    rows = left.select(*key, "side", "vec_id", "unit").union(right.select(*key, "side", "vec_id", "unit"))
+    rows = left.select(*key, "side", "vec_id", "copies", "unit").union(right.select(*key, "side", "vec_id", "copies", "unit"))
 
     def run(_: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        ids, side = table.column("vec_id").to_numpy(), table.column("side").to_numpy()
-        data = np.frombuffer(b"".join(table.column("unit").to_pylist()), float).reshape(len(ids), -1)
+        side = table.column("side").to_numpy()
+        nodes, first, at = np.unique(table.column("vec_id").to_numpy(), return_index=True, return_inverse=True)
+        copies = table.column("copies").to_numpy()[first]
+        data = np.frombuffer(b"".join(table.column("unit").to_pylist()), float).reshape(len(side), -1)
         i, j = compare(data[side == 0], data[side == 1])
-        a, b = ids[side == 0][i], ids[side == 1][j]
-        keep = a != b
-        return pa.table({"a": np.maximum(a, b)[keep], "b": np.minimum(a, b)[keep]})
-
-    return rows.groupBy(*key).applyInArrow(run, "a bigint, b bigint").distinct()
+        others, top = linked(len(nodes), at[side == 0][i], at[side == 1][j], copies)
+        found = others > 0
+        return pa.table({"a": nodes[found], "b": nodes[top[found]], "others": others[found]})
+
+    return rows.groupBy(*key).applyInArrow(run, "a bigint, b bigint, others bigint")
+
+
+def linked(n: int, x: np.ndarray, y: np.ndarray, copies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each of n nodes with links x, y: the copies of its neighbours, and the smallest node it reaches."""
+    x, y = np.divmod(np.unique(np.minimum(x, y) * n + np.maximum(x, y)), max(n, 1))
+    x, y = x[x != y], y[x != y]
+    others = np.zeros(n, np.int64)
+    np.add.at(others, x, copies[y])
+    np.add.at(others, y, copies[x])
+    top = np.arange(n)
+    while (top[x] != top[y]).any():
+        low = np.minimum(top[x], top[y])
+        np.minimum.at(top, x, low)
+        np.minimum.at(top, y, low)
+    return others, top
