@@ -18,16 +18,20 @@ FIXED_HEADERS = ("connection", "content-encoding", "content-length", "content-ra
                  "proxy-authenticate", "proxy-connection", "te", "trailer", "transfer-encoding", "upgrade")
 
 
-def canonical(url: Column) -> Column:
-    """The address without fragment, default port and tracking parameters; scheme and host in small letters."""
-    plain = F.regexp_replace(F.trim(url), "#.*$", "")
-    site = F.lower(F.regexp_extract(plain, r"^[A-Za-z][A-Za-z0-9+.-]*://[^/?]*", 0))
-    rest = F.substring(plain, F.length(site) + 1, F.length(plain))
-    path = F.regexp_extract(rest, r"^[^?]*", 0)
-    query = F.split(F.regexp_extract(rest, r"\?(.*)$", 1), "&")
+def with_canonical_url(rows: DataFrame) -> DataFrame:
+    """``url`` without fragment, default port and tracking parameters; scheme and host in small letters."""
+    # Steps are columns of their own, so that each pattern runs once a row.
+    rows = rows.withColumn("url", F.regexp_replace(F.trim("url"), "#.*$", ""))
+    rows = rows.withColumn("site", F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://[^/?]*", 0))
+    rows = rows.withColumn("rest", F.substring("url", F.length("site") + 1, F.length("url")))
+    rows = rows.withColumn("path", F.substring_index("rest", "?", 1))
+    query = F.split(F.substring("rest", F.length("path") + 2, F.length("rest")), "&")
     query = F.array_join(F.array_sort(F.filter(query, lambda p: (p != "") & ~p.rlike(TRACKING))), "&")
-    site = F.regexp_replace(F.regexp_replace(site, r"^(http://.*):80$", "$1"), r"^(https://.*):443$", "$1")
-    return F.concat(site, F.when(path == "", F.lit("/")).otherwise(path), F.when(query == "", F.lit("")).otherwise(F.concat(F.lit("?"), query)))
+    rows = rows.withColumn("query", query)
+    site = F.regexp_replace(F.lower("site"), r"^(http(?=://.*:80$)|https(?=://.*:443$))(://.*):[0-9]+$", "$1$2")
+    return rows.withColumn("url", F.concat(
+        site, F.when(F.col("path") == "", "/").otherwise(F.col("path")),
+        F.when(F.col("query") == "", "").otherwise(F.concat(F.lit("?"), "query")))).drop("site", "rest", "path", "query")
 
 
 def small_names(headers: Column) -> Column:
@@ -47,9 +51,9 @@ def resolve(captures: DataFrame) -> DataFrame:
     earlier response, or no address or time to find one by.  Of captures at one time, those of
     smaller ``record_id`` are earlier.  Repeated rows are resolved each for itself.
     """
-    rows = captures.where("revisit is not null").select(
-        "record_id", canonical(F.col("url")).alias("url"), "captured", "revisit",
-        small_names(F.coalesce("headers", F.create_map().cast("map<string,string>"))).alias("headers"))
+    rows = with_canonical_url(captures.where("revisit is not null").select(
+        "record_id", "url", "captured", "revisit",
+        small_names(F.coalesce("headers", F.create_map().cast("map<string,string>"))).alias("headers")))
     full = F.when(~F.col("revisit") & F.col("captured").isNotNull(), F.struct("record_id", "headers"))
     # An address that holds very many captures is cut by the hour; hours hand on their last response.
     rows = rows.withColumn("hour", F.date_trunc("hour", "captured")).withColumn("full", full)
