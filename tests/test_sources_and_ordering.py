@@ -9,10 +9,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.conftest import normalized_rows, tables
+from tests.conftest import normalized_rows, spark_rows, tables
 from vaultwatch import schema as S
 from vaultwatch.operators.ordering import with_position
-from vaultwatch.plans import catalog
+from vaultwatch.plans import catalog, landing
 from vaultwatch.sources import jdbc
 from vaultwatch.sources.landing import write_history
 from vaultwatch.sources.tables import SchemaMismatch, read_declared, read_history, read_jobs, scan_jobs
@@ -88,3 +88,15 @@ def test_jdbc_query_joins_names_and_renames_columns():
     assert q.startswith("(SELECT j.JobId AS job_id, j.Job AS job, j.Name AS name")
     assert "LEFT JOIN Client c ON c.ClientId = j.ClientId" in q and q.endswith(") catalog_runs")
     assert set(jdbc.CATALOG_COLUMNS) | {"scrape_job", "instance"} == set(S.RUN_COLUMNS)
+
+
+def test_validation_and_archive_jobs_land_all_their_outputs(spark, scratch):
+    runs = read_jobs(spark, tables("odd")).distinct()
+    rejects = catalog.validate_rows(spark, tables("odd"), out_dir=f"{scratch}/checked")
+    valid = spark.read.parquet(f"{scratch}/checked/valid")
+    assert spark_rows(valid) == spark_rows(runs.join(rejects, "job_id", "left_anti").select(*valid.columns))
+    counts = {r.reject_reason: r.runs for r in spark.read.parquet(f"{scratch}/checked/counts").collect()}
+    assert counts == {r.reject_reason: r["count"] for r in rejects.groupBy("reject_reason").count().collect()} and counts
+    landing.ingest_exposition_archive(spark, tables("odd"), out_dir=f"{scratch}/archive")
+    total = spark.read.parquet(f"{scratch}/archive/quarantine_counts").selectExpr("sum(lines)").first()[0]
+    assert total == spark.read.parquet(f"{scratch}/archive/quarantine").count() > 0

@@ -115,18 +115,6 @@ def _parse_value(text):
     )
 
 
-def spread_lines(lines: DataFrame) -> DataFrame:
-    """Spread lines over the cores when the input has fewer partitions than cores.
-
-    Parsing is CPU work per line; a large archive arrives in many partitions and is
-    left as it is, while a few big files get a round-robin repartition.
-    """
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < cores:
-        return lines.repartition(cores)
-    return lines
-
-
 def parse_exposition(lines: DataFrame) -> Parsed:
     """Samples from archived lines ``(file, line_no, line)``.
 

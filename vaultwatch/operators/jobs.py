@@ -37,6 +37,10 @@ LATEST_RECORD = [
 SUMMARY_RECORD = ["name", "level", "total_job_bytes", "total_job_files"]
 
 
+#: What a metric snapshot needs to know of a run.
+SNAPSHOT_COLUMNS = [*CATALOG_KEY, "name", "level", "type", "status", "sched_time", "start_time", "end_time", "job_bytes", "job_files"]
+
+
 def job_key(df: DataFrame) -> list[str]:
     """Columns naming a job: the catalog columns when present, then ``name``."""
     return [c for c in CATALOG_KEY if c in df.columns] + ["name"]

@@ -5,8 +5,10 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vaultwatch.operators import jobs as J
+from vaultwatch.plans.landing import default_out
 from vaultwatch.plans.settings import DEFAULT, Settings
 from vaultwatch.sources.tables import read_jobs
 
@@ -56,9 +58,20 @@ def classify_status(spark: SparkSession, tables_dir: str, settings: Settings = D
     return J.classify_status(read_jobs(spark, tables_dir))
 
 
-def validate_rows(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
-    """Runs that cannot become metric samples, one row per broken rule."""
-    return J.validate_rows(read_jobs(spark, tables_dir)).rejects
+def validate_rows(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT,
+                  out_dir: str | None = None) -> DataFrame:
+    """Runs that cannot become metric samples, one row per broken rule.
+
+    Below ``out_dir`` the job lands these rows (``rejects``), their number per reason
+    (``counts``) and the runs that break no rule, unchanged (``valid``).
+    """
+    out = out_dir or default_out(spark, "validated", tables_dir)
+    checked = J.validate_rows(read_jobs(spark, tables_dir))
+    checked.valid.write.mode("overwrite").parquet(f"{out}/valid")
+    checked.rejects.write.mode("overwrite").parquet(f"{out}/rejects")
+    rejects = spark.read.parquet(f"{out}/rejects")
+    rejects.groupBy("reject_reason").agg(F.count(F.lit(1)).alias("runs")).write.mode("overwrite").parquet(f"{out}/counts")
+    return rejects
 
 
 def stale_backups(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:

@@ -55,13 +55,15 @@ def collect_metric_snapshot(spark: SparkSession, tables_dir: str, settings: Sett
                             out_dir: str | None = None) -> DataFrame:
     """Collect the report day's snapshot once and land it, one partition per ``ts``.
 
-    Both parts of the snapshot read the same landed copy of the catalog.  Samples with
+    Both parts of the snapshot read one landed copy of the runs, so a catalog that changes
+    meanwhile cannot make them disagree.  Samples with
     a null status (latest metrics) or a null or negative value are listed in a
     ``rejected`` table next to the snapshot.
     """
     out = out_dir or default_out(spark, "snapshot", tables_dir)
-    jobs = read_jobs(spark, tables_dir)
-    snap = M.metric_snapshot(jobs, settings.report_day, settings.metric_prefix)
+    runs = J.distinct_runs(read_jobs(spark, tables_dir), J.SNAPSHOT_COLUMNS)
+    runs.write.mode("overwrite").parquet(f"{out}/runs")
+    snap = M.metric_snapshot(spark.read.parquet(f"{out}/runs"), settings.report_day, settings.metric_prefix)
     snap = M.attach_target(snap, ts=settings.snapshot_ts)
     replace_table(snap, f"{out}/samples", ["ts"])
     landed = spark.read.parquet(f"{out}/samples")
@@ -91,14 +93,13 @@ def ingest_exposition_archive(spark: SparkSession, tables_dir: str, settings: Se
                               out_dir: str | None = None) -> DataFrame:
     """Parse archived collector lines into samples; quarantine the lines that are not samples.
 
-    Both outputs are landed below ``out_dir``; the samples are returned as read back.
+    Both outputs are landed below ``out_dir``, with the number of quarantined lines of
+    each file; the samples are returned as read back.
     """
     out = out_dir or default_out(spark, "archive", tables_dir)
-    lines = X.spread_lines(read_exposition_lines(spark, tables_dir)).persist()
-    try:
-        parsed = X.parse_exposition(lines)
-        parsed.samples.write.mode("overwrite").parquet(f"{out}/samples")
-        parsed.quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
-    finally:
-        lines.unpersist()
+    parsed = X.parse_exposition(read_exposition_lines(spark, tables_dir))
+    parsed.samples.write.mode("overwrite").parquet(f"{out}/samples")
+    parsed.quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
+    counts = spark.read.parquet(f"{out}/quarantine").groupBy("file").agg(F.count(F.lit(1)).alias("lines"))
+    counts.write.mode("overwrite").parquet(f"{out}/quarantine_counts")
     return spark.read.parquet(f"{out}/samples")

@@ -26,6 +26,8 @@ class Settings:
     period: dt.timedelta = dt.timedelta(hours=3)
     step: dt.timedelta = dt.timedelta(seconds=30)
     lookback: dt.timedelta = dt.timedelta(minutes=5)
+    # How far behind the newest sample others may still arrive: half a day of late deliveries.
+    lateness: dt.timedelta = dt.timedelta(hours=12)
     # Names picked in the multi-value job-name variable.
     chosen_names: tuple[str, ...] = ("web-0000000-fs", "log-0000007-sys", "DNS-0000021-PGSQL")
     # Status regex of the failed-jobs panel queries.

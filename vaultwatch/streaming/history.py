@@ -23,8 +23,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from vaultwatch import schema as S
 from vaultwatch.functions.status import status_class
 from vaultwatch.functions.time import utc_day
 from vaultwatch.operators import alerts as A
@@ -110,21 +112,21 @@ def stream_alert_states(samples: DataFrame, status_cls: str, evaluations: Grid,
     def evaluate(batch: DataFrame, batch_id: int) -> DataFrame:
         (batch.where(F.col("metric") == metric).withColumn("day", utc_day("ts"))
          .write.mode("overwrite").partitionBy("day").parquet(f"{store}/samples/batch_id={batch_id}"))
-        batch.agg(F.max("ts").alias("newest")).write.mode("overwrite").parquet(f"{store}/clock/batch_id={batch_id}")
+        batch.agg(F.unix_micros(F.max("ts")).alias("newest")).write.mode("overwrite").parquet(f"{store}/clock/batch_id={batch_id}")
         newest = spark.read.parquet(f"{store}/clock").agg(F.max("newest")).first()[0]
         if newest is None:
             return spark.createDataFrame([], "eval_ts timestamp, state string")
-        clock = newest.replace(tzinfo=dt.timezone.utc) if newest.tzinfo is None else newest
-        clock = clock - lateness
+        clock = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=newest) - lateness
         last = min(evaluations.end, clock)
         if last < evaluations.start:
             return spark.createDataFrame([], "eval_ts timestamp, state string")
         due = Grid(evaluations.start, last, evaluations.step)
-        stored = spark.read.parquet(f"{store}/samples")
+        # The schema is declared: a store that holds no sample yet has no file to take it from.
+        stored = spark.read.schema(T.StructType([*S.HISTORY.fields, T.StructField("day", T.DateType())])).parquet(f"{store}/samples")
         lo = due.start - steps * evaluations.step - long - width
         # Whole days outside the needed span are pruned by partition.
         stored = stored.where((F.col("day") >= F.lit(lo.date())) & (F.col("day") <= F.lit(last.date())))
-        stored = stored.where((F.col("ts") > F.lit(lo)) & (F.col("ts") <= F.lit(last))).drop("batch_id", "day")
+        stored = stored.where((F.col("ts") > F.lit(lo)) & (F.col("ts") <= F.lit(last))).select(*S.HISTORY.fieldNames())
         return A.alert_state_report(stored, status_cls, due, short, long, hold, width=width, metric=metric)
 
     current = {}
