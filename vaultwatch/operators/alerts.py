@@ -34,7 +34,8 @@ def trailing_last(counts: DataFrame, evaluations: Grid, short: dt.timedelta = dt
     """Per evaluation and group, the last value within the short and long windows.
 
     ``counts`` has ``eval_ts``, the ``by`` columns and ``value``; a missing row means no
-    value.  Each count at ``t`` is offered to the evaluations ``e`` with
+    value.  Of the counts between two evaluations only the latest can matter, so the
+    others go first.  Each that stays, at ``t``, is offered to the evaluations ``e`` with
     ``t <= e < t + long`` (at most ``long / every`` of them), and one aggregation per
     evaluation and group keeps the latest: ``max_by`` with partial aggregation, no
     window, no single partition.  The latest count is also the short window's value
@@ -43,6 +44,8 @@ def trailing_last(counts: DataFrame, evaluations: Grid, short: dt.timedelta = dt
     """
     s_us, l_us = span_micros(short), span_micros(long)
     df = counts.select(*by, instant_micros("eval_ts").alias("_t"), F.col(value).alias("_v"))
+    due = F.greatest(evaluations.first_at_or_after(F.col("_t")), F.lit(0))
+    df = df.groupBy(*by, due.alias("_due")).agg(F.max_by("_v", "_t").alias("_v"), F.max("_t").alias("_t"))
     ks = evaluations.indices_between(F.col("_t"), F.col("_t") + F.lit(l_us))
     ex = df.select(*by, "_t", "_v", F.explode(ks).alias("k"))
     last = ex.groupBy("k", *by).agg(F.max("_t").alias("_t"), F.max_by("_v", "_t").alias("last_long"))
