@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import numpy as np
@@ -9,6 +10,7 @@ import pandas as pd
 import pytest
 
 from tests.conftest import tables
+from vaultwatch.operators.stats import backup_size_anomalies
 from vaultwatch.plans import stats
 from vaultwatch.sources.tables import read_history, read_jobs
 
@@ -77,7 +79,17 @@ def test_anomalies_flag_far_runs(spark):
         mad = (peers - med).abs().median()
         if "size" in row.reasons:
             # The sketch's median is within one rank of the exact one.
-            assert mad > 0 and 0.6745 * abs(row.job_bytes - med) / mad > 3.0
+            score = 0.6745 * abs(row.job_bytes - med) / mad if mad > 0 else abs(row.job_bytes - med) / 1.2533 / (peers - med).abs().mean()
+            assert score > 3.0
+
+
+def test_anomalies_need_neither_varying_sizes_nor_known_bytes(spark):
+    start = dt.datetime(2026, 3, 1)
+    rows = [(i, "a", "F", "B", "T", start, start + dt.timedelta(minutes=10), 100_000 if i == 7 else 100) for i in range(12)]
+    rows += [(20 + i, "b", "F", "B", "T", start, start + dt.timedelta(minutes=600 if i == 3 else 10 + i % 2), None) for i in range(12)]
+    runs = spark.createDataFrame(rows, "job_id bigint, name string, level string, type string, status string, "
+                                 "start_time timestamp_ntz, end_time timestamp_ntz, job_bytes bigint")
+    assert {r.job_id: r.reasons for r in backup_size_anomalies(runs).collect()} == {7: ["size"], 23: ["duration"]}
 
 
 def test_duration_quantiles_meet_rank_bound(spark):

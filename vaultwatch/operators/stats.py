@@ -6,7 +6,7 @@ of all runs costs one small state per map task, not one task holding its runs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vaultwatch.functions.time import ntz_literal, ntz_micros
@@ -96,43 +96,44 @@ def job_bytes_forecast(jobs: DataFrame, origin, at_days: float, min_runs: int =
 
 
 def backup_size_anomalies(jobs: DataFrame, threshold: float = 3.5, min_runs: int = 5,
-                          accuracy: int = 10_000) -> DataFrame:
+                          accuracy: int = 10_000, parts: int = 32) -> DataFrame:
     """Completed backup runs whose size or duration departs from their job level's norm.
 
     The norm is robust: per job level the median and the median absolute deviation
     (MAD) of bytes and of duration in seconds.  A run is flagged when its modified
     z-score ``0.6745 * |x - median| / MAD`` exceeds ``threshold`` (3.5 is the usual
-    cut-off).  Job levels with fewer than ``min_runs`` runs, or a MAD of 0, are not
-    scored on that measure.  Medians come from ``percentile_approx`` per job level, a
-    mergeable sketch, then a join of the runs back to their job level's statistics.
+    cut-off).  Where more than half of the runs are alike, the MAD is 0 and the mean
+    absolute deviation takes its place: ``|x - median| / (1.2533 * mean deviation)``.
+    Each measure is scored on its own, over the runs that have it, if they are
+    ``min_runs`` or more.  A job level's runs are joined to its statistics in ``parts``
+    parts, so one with very many runs is spread over tasks.
     """
     keys = J.job_level_key(jobs)
-    runs = completed_backups(jobs).where(F.col("job_bytes").isNotNull())
     duration = (ntz_micros("end_time") - ntz_micros("start_time")) / F.lit(1e6)
-    runs = runs.withColumn("duration_s", duration)
-    med = runs.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx("job_bytes", 0.5, accuracy).alias("bytes_median"),
-        F.percentile_approx("duration_s", 0.5, accuracy).alias("duration_median"),
-    ).where(F.col("_n") >= min_runs)
-    dev = runs.join(med, keys).groupBy(*keys).agg(
-        F.percentile_approx(F.abs(F.col("job_bytes") - F.col("bytes_median")), 0.5, accuracy).alias("bytes_mad"),
-        F.percentile_approx(F.abs(F.col("duration_s") - F.col("duration_median")), 0.5, accuracy).alias("duration_mad"),
-    )
-    stats = med.join(dev, keys)
-    scored = runs.join(stats, keys).select(
+    runs = completed_backups(jobs).withColumn("duration_s", duration).withColumn("_part", F.pmod(F.xxhash64("job_id"), F.lit(parts)))
+    measures = {"size": ("job_bytes", "bytes"), "duration": ("duration_s", "duration")}
+
+    def with_stats(stats: DataFrame) -> DataFrame:
+        spread = stats.withColumn("_part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))))
+        return runs.join(spread, [*keys, "_part"])
+
+    def off(column: str, name: str) -> Column:
+        return F.abs(F.col(column) - F.col(f"{name}_median"))
+
+    medians = runs.groupBy(*keys).agg(*[
+        a for column, name in measures.values()
+        for a in (F.count(column).alias(f"{name}_n"), F.percentile_approx(column, 0.5, accuracy).alias(f"{name}_median"))])
+    spreads = with_stats(medians).groupBy(*keys).agg(*[
+        a for column, name in measures.values()
+        for a in (F.percentile_approx(off(column, name), 0.5, accuracy).alias(f"{name}_mad"), F.avg(off(column, name)).alias(f"{name}_mean"))])
+
+    def score(column: str, name: str) -> Column:
+        return F.when(F.col(f"{name}_n") >= min_runs, F.when(
+            F.col(f"{name}_mad") > 0, F.lit(0.6745) * off(column, name) / F.col(f"{name}_mad")).when(
+            F.col(f"{name}_mean") > 0, off(column, name) / (F.lit(1.2533) * F.col(f"{name}_mean")))).alias(f"{name}_score")
+
+    scored = with_stats(medians.join(spreads, keys)).select(
         "job_id", *keys, "start_time", "job_bytes", "duration_s", "bytes_median", "duration_median",
-        F.when(F.col("bytes_mad") > 0,
-               F.lit(0.6745) * F.abs(F.col("job_bytes") - F.col("bytes_median")) / F.col("bytes_mad")).alias("bytes_score"),
-        F.when(F.col("duration_mad") > 0,
-               F.lit(0.6745) * F.abs(F.col("duration_s") - F.col("duration_median")) / F.col("duration_mad"))
-        .alias("duration_score"),
-    )
-    reasons = F.filter(
-        F.array(
-            F.when(F.col("bytes_score") > threshold, F.lit("size")),
-            F.when(F.col("duration_score") > threshold, F.lit("duration")),
-        ),
-        lambda r: r.isNotNull(),
-    )
+        *[score(column, name) for column, name in measures.values()])
+    reasons = F.array_compact(F.array(*[F.when(F.col(f"{name}_score") > threshold, F.lit(reason)) for reason, (_, name) in measures.items()]))
     return scored.withColumn("reasons", reasons).where(F.size("reasons") > 0)
