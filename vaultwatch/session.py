@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -12,9 +11,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Jobs cut lineage and keep stream state there, so it must be storage that every
-    executor reaches.  On a local master with no folder configured, a fresh folder is
-    made and registered, which is what tests and one-machine runs need; on a cluster
-    an unset folder is an error rather than a silent machine-local fallback.
+    executor reaches.  An unset folder is an error, on one machine as on a cluster.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -26,10 +23,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
-    if not sc.master.startswith("local"):
-        raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-    sc.setCheckpointDir(tempfile.mkdtemp(prefix="vaultwatch-ckpt-"))
-    return sc.getCheckpointDir()
+    raise RuntimeError("spark.checkpoint.dir must name a folder that all executors reach")
 
 
 def scratch_path(spark: SparkSession, *parts: str) -> str:
