@@ -100,3 +100,28 @@ def test_validation_and_archive_jobs_land_all_their_outputs(spark, scratch):
     landing.ingest_exposition_archive(spark, tables("odd"), out_dir=f"{scratch}/archive")
     total = spark.read.parquet(f"{scratch}/archive/quarantine_counts").selectExpr("sum(lines)").first()[0]
     assert total == spark.read.parquet(f"{scratch}/archive/quarantine").count() > 0
+
+
+def test_landing_fails_if_one_file_of_an_export_lacks_a_column(spark, scratch):
+    jobs = read_jobs(spark, tables("sf0.001"))
+    jobs.coalesce(1).write.parquet(f"{scratch}/jobs.parquet")
+    landing.ingest_catalog_export(spark, scratch, out_dir=f"{scratch}/whole")
+    jobs.drop("job_files").coalesce(1).write.mode("append").parquet(f"{scratch}/jobs.parquet")
+    with pytest.raises(SchemaMismatch, match="missing column job_files"):
+        landing.ingest_catalog_export(spark, scratch, out_dir=f"{scratch}/partial")
+
+
+def test_history_landing_keeps_stored_files(spark, scratch):
+    # Made-up samples: two days, null labels, a value that is not a number, and a copy.
+    noon = dt.datetime(2026, 3, 30, 12, tzinfo=dt.timezone.utc)
+    rows = [("up", "prod", "host:1", None, None, None, value, noon + dt.timedelta(days=day))
+            for day in (0, 1) for value in (None, 1.0, float("nan"), 1.0)]
+    samples = spark.createDataFrame(rows, S.HISTORY)
+    write_history(samples.where("value is null or ts < timestamp'2026-03-31'"), f"{scratch}/h")
+    before = set(spark.read.parquet(f"{scratch}/h").inputFiles())
+    write_history(samples, f"{scratch}/h")
+    landed = spark.read.parquet(f"{scratch}/h")
+    assert before < set(landed.inputFiles())
+    assert landed.count() == 6
+    write_history(samples, f"{scratch}/h")
+    assert spark.read.parquet(f"{scratch}/h").count() == 6

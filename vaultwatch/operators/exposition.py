@@ -115,14 +115,19 @@ def _parse_value(text):
     )
 
 
-def parse_exposition(lines: DataFrame) -> Parsed:
-    """Samples from archived lines ``(file, line_no, line)``.
+SAMPLE_COLUMNS = ["file", "line_no", "metric", "instance", "name", "level", "status", "value", "ts"]
+QUARANTINE_COLUMNS = ["file", "line_no", "line"]
+
+
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Archived lines ``(file, line_no, line)`` with the sample that each ``valid`` one holds.
 
     Each line loses one trailing carriage return and then its trailing spaces; blank
     lines and ``#`` lines are skipped.  A sample gives ``metric``, the ``name``,
     ``level`` and ``status`` labels (null when absent; others are dropped), ``value``,
     and ``ts`` from its millisecond timestamp or else the time in the file name.
-    ``instance`` is the path's third segment with its last ``_`` made ``:``.
+    ``instance`` is the path's third segment with its last ``_`` made ``:``.  Of other
+    lines only ``file``, ``line_no`` and ``line`` are set; ``line`` is null on valid ones.
     """
     clean = F.regexp_replace(F.regexp_replace(F.col("line"), r"\r\z", ""), r" +\z", "")
     df = lines.withColumn("_text", clean).where((F.col("_text") != "") & ~F.col("_text").startswith("#"))
@@ -133,36 +138,45 @@ def parse_exposition(lines: DataFrame) -> Parsed:
     # A timestamp beyond what microseconds can hold makes the line invalid, not the job.
     last = F.substring_index("_parts", _SEP, -1)
     timed = (last == "") | F.coalesce(last.try_cast("bigint").between(-_MAX_MILLIS, _MAX_MILLIS), F.lit(False))
-    df = df.withColumn("_ok", (F.col("_parts") != F.col("_text")) & timed)
+    df = df.withColumn("valid", (F.col("_parts") != F.col("_text")) & timed)
     # Name, value and milliseconds cannot hold the separator; the labels in the middle
-    # are whatever lies between them.
-    p = F.col("_parts")
-    good = df.where(F.col("_ok")).select(
-        "*",
+    # are whatever lies between them.  Parts of invalid lines are null, and so is all
+    # that is made from them.
+    p = F.when(F.col("valid"), F.col("_parts"))
+    df = df.select(
+        *QUARANTINE_COLUMNS, "valid", p.alias("_parts"),
         F.substring_index(p, _SEP, 1).alias("_metric"),
         F.substring_index(F.substring_index(p, _SEP, -2), _SEP, 1).alias("_value"),
         F.substring_index(p, _SEP, -1).alias("_ms"),
     )
     middle = F.substring(
-        p, F.length("_metric") + 2, F.length(p) - F.length("_metric") - F.length("_value") - F.length("_ms") - 3
+        F.col("_parts"), F.length("_metric") + 2,
+        F.length("_parts") - F.length("_metric") - F.length("_value") - F.length("_ms") - 3
     )
-    good = good.withColumn("_pairs", F.regexp_extract_all(middle, F.lit("(" + _PAIR + ")"), 1))
+    df = df.withColumn("_pairs", F.regexp_extract_all(middle, F.lit("(" + _PAIR + ")"), 1))
     ms = F.col("_ms")
     file_wall = F.to_timestamp_ntz(F.regexp_extract(F.col("file"), _FILE_TIME, 1), F.lit("yyyyMMdd'T'HHmmss"))
-    ts = F.when(ms != "", F.timestamp_millis(ms.cast("long"))).otherwise(F.timestamp_micros(ntz_micros(file_wall)))
+    ts = F.when(ms != "", F.timestamp_millis(ms.cast("long"))).when(ms == "", F.timestamp_micros(ntz_micros(file_wall)))
     segment = F.element_at(F.split(F.col("file"), "/"), 3)
-    samples = good.select(
+    return df.select(
         "file", "line_no",
+        F.when(~F.col("valid"), F.col("line")).alias("line"),
+        "valid",
         F.col("_metric").alias("metric"),
-        F.regexp_replace(segment, r"_([^_]*)\z", ":$1").alias("instance"),
+        F.when(F.col("valid"), F.regexp_replace(segment, r"_([^_]*)\z", ":$1")).alias("instance"),
         _label(F.col("_pairs"), "name").alias("name"),
         _label(F.col("_pairs"), "level").alias("level"),
         _label(F.col("_pairs"), "status").alias("status"),
         _parse_value(F.col("_value")).alias("value"),
         ts.alias("ts"),
     )
+
+
+def parse_exposition(lines: DataFrame) -> Parsed:
+    """The samples of archived lines, and the lines that are none, as tables of their own."""
+    parsed = parse_lines(lines)
     counts = Observation("quarantined_lines")
-    quarantine = df.where(~F.col("_ok")).select("file", "line_no", "line").observe(
+    quarantine = parsed.where(~F.col("valid")).select(*QUARANTINE_COLUMNS).observe(
         counts, F.count(F.lit(1)).alias("lines")
     )
-    return Parsed(samples, quarantine, counts)
+    return Parsed(parsed.where("valid").select(*SAMPLE_COLUMNS), quarantine, counts)

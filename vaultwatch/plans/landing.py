@@ -11,6 +11,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vaultwatch import schema as S
 from vaultwatch.operators import exposition as X
 from vaultwatch.operators import jobs as J
 from vaultwatch.operators import metrics as M
@@ -18,7 +19,7 @@ from vaultwatch.plans.settings import DEFAULT, Settings
 from vaultwatch.session import scratch_path
 from vaultwatch.sources import exposition as XS
 from vaultwatch.sources.landing import replace_table, write_history
-from vaultwatch.sources.tables import read_exposition_lines, read_history, read_jobs
+from vaultwatch.sources.tables import check_files, read_exposition_lines, read_history, read_jobs
 
 
 def default_out(spark: SparkSession, job: str, tables_dir: str) -> str:
@@ -29,9 +30,14 @@ def default_out(spark: SparkSession, job: str, tables_dir: str) -> str:
 
 def ingest_catalog_export(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT,
                           out_dir: str | None = None) -> DataFrame:
-    """Land the catalog export: one row per run, partitioned by schedule day."""
+    """Land the catalog export: one row per run, partitioned by schedule day.
+
+    A file that lacks a column, or stores it with another type, fails the job.
+    """
     out = out_dir or default_out(spark, "catalog", tables_dir)
-    runs = read_jobs(spark, tables_dir).withColumn("sched_day", F.to_date("sched_time"))
+    export = read_jobs(spark, tables_dir)
+    check_files(export, S.JOBS)
+    runs = export.withColumn("sched_day", F.to_date("sched_time"))
     # Range partitions on (day, run) give each task a contiguous slice of days, so the
     # write makes about one file per task and day slice, and a day holding a third of
     # all runs is split over many tasks.  Copies meet in one partition, so the
@@ -93,13 +99,15 @@ def ingest_exposition_archive(spark: SparkSession, tables_dir: str, settings: Se
                               out_dir: str | None = None) -> DataFrame:
     """Parse archived collector lines into samples; quarantine the lines that are not samples.
 
-    Both outputs are landed below ``out_dir``, with the number of quarantined lines of
-    each file; the samples are returned as read back.
+    Lines are parsed once and landed below ``out_dir`` as ``lines``, partitioned by whether
+    they are valid.  The quarantined ones, few as a rule, are also listed on their own, with
+    their number per file; the samples are returned as read back.
     """
     out = out_dir or default_out(spark, "archive", tables_dir)
-    parsed = X.parse_exposition(read_exposition_lines(spark, tables_dir))
-    parsed.samples.write.mode("overwrite").parquet(f"{out}/samples")
-    parsed.quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
+    parsed = X.parse_lines(read_exposition_lines(spark, tables_dir))
+    replace_table(parsed, f"{out}/lines", ["valid"])
+    landed = spark.read.schema(parsed.schema).parquet(f"{out}/lines")
+    landed.where(~F.col("valid")).select(*X.QUARANTINE_COLUMNS).write.mode("overwrite").parquet(f"{out}/quarantine")
     counts = spark.read.parquet(f"{out}/quarantine").groupBy("file").agg(F.count(F.lit(1)).alias("lines"))
     counts.write.mode("overwrite").parquet(f"{out}/quarantine_counts")
-    return spark.read.parquet(f"{out}/samples")
+    return landed.where("valid").select(*X.SAMPLE_COLUMNS)

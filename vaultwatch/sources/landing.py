@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from vaultwatch.session import checkpoint_root
+from vaultwatch.functions.time import utc_day
 
 
 def replace_table(df: DataFrame, path: str, partition_by: list[str]) -> None:
@@ -20,39 +21,25 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def merge_distinct_partitions(df: DataFrame, path: str, partition: str, key: list[str] | None = None,
-                              spread_by: tuple[str, ...] = ()) -> None:
-    """Add ``df`` to the table at ``path`` so that no row is stored twice.
+def append_new_rows(df: DataFrame, path: str, day: str) -> None:
+    """Add the rows of ``df`` that the table at ``path``, partitioned by ``day``, does not hold yet.
 
-    Only the partitions ``df`` touches are rewritten (dynamic partition overwrite),
-    each with the distinct rows of its old and new content.  The merged partitions are
-    checkpointed to the shared checkpoint folder first, so the write does not read the
-    files it replaces.  Loading the same rows again, or overlapping loads, leave the
-    table unchanged.  Rows are range-partitioned on ``partition`` and ``spread_by``
-    before the write, so a large partition is split over many tasks and each task
-    writes few files.
+    Rows are compared in all columns, nulls equal to nulls, with the stored days between
+    the first and the last day of ``df``.  Stored files are never rewritten: a load that
+    is repeated, overlaps an earlier one or follows a broken one adds only what is missing.
     """
     spark = df.sparkSession
-    merged = df
+    new = df.distinct()
     if path_exists(spark, path):
-        old = spark.read.parquet(path)
-        touched = df.select(partition).distinct()
-        old = old.join(touched, partition, "left_semi").select(*df.columns)
-        merged = old.unionByName(df)
-    merged = merged.dropDuplicates(key) if key else merged.distinct()
-    checkpoint_root(spark)
-    merged = merged.checkpoint(eager=True)
-    (
-        merged.repartitionByRange(partition, *spread_by)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition)
-        .parquet(path)
-    )
+        first, last = df.agg(F.min(day), F.max(day)).first()
+        stored = spark.read.schema(df.schema).parquet(path).where(F.col(day).between(F.lit(first), F.lit(last)))
+        stored = stored.select(*[F.col(c).alias(f"stored_{c}") for c in df.columns])
+        same = [F.col(c).eqNullSafe(F.col(f"stored_{c}")) for c in df.columns]
+        new = new.join(stored, same, "left_anti")
+    # Evens out the files: small days share a task, a large day is split over many.
+    new.hint("rebalance", F.col(day)).write.mode("append").partitionBy(day).parquet(path)
 
 
 def write_history(history: DataFrame, path: str) -> None:
     """Store timestamped samples by UTC day; stored rows are never doubled."""
-    from vaultwatch.functions.time import utc_day
-
-    merge_distinct_partitions(history.withColumn("day", utc_day("ts")), path, "day", spread_by=("ts",))
+    append_new_rows(history.withColumn("day", utc_day("ts")), path, "day")

@@ -7,6 +7,8 @@ fails the job instead of turning into nulls.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -62,6 +64,18 @@ def read_declared(spark: SparkSession, path: str, declared: T.StructType, fmt: s
     return reader.load(path).select(*declared.fieldNames())
 
 
+def check_files(df: DataFrame, declared: T.StructType) -> None:
+    """Raise :class:`SchemaMismatch` if any Parquet file behind ``df`` departs from ``declared``.
+
+    A reader fills a column that one file lacks with nulls, so each footer is looked at.
+    Footers are read by Spark tasks, a few files at a time.
+    """
+    spark = df.sparkSession
+    with ThreadPoolExecutor(16) as pool:
+        for _ in pool.map(lambda file: check_schema(spark.read.parquet(file).schema, declared, file), df.inputFiles()):
+            pass
+
+
 def scan_jobs(spark: SparkSession, path: str, fmt: str = "parquet", options: dict | None = None) -> DataFrame:
     """A catalog export in any file format, with the jobs schema."""
     return read_declared(spark, path, S.JOBS, fmt, options)
