@@ -58,15 +58,16 @@ def replay_latest_runs(jobs: DataFrame, grid: Grid) -> DataFrame:
     return J.filter_backups(candidates).join(spans, _LEVEL + ["_start"]).drop("_start")
 
 
-def replay_latest_samples(jobs: DataFrame, grid: Grid, prefix: str = M.DEFAULT_PREFIX) -> DataFrame:
-    """Latest-job samples at every tick, with ``ts`` = the tick."""
+def replay_latest_samples(jobs: DataFrame, grid: Grid, prefix: str = M.DEFAULT_PREFIX,
+                          specs=M.LATEST_METRICS) -> DataFrame:
+    """Latest-job samples of the metrics ``specs`` at every tick, with ``ts`` = the tick."""
     rows = replay_latest_runs(jobs, grid)
     record = rows.select(
         "k", *_LEVEL, "status",
         *[zero_if_null(epoch_seconds(c)).alias(c) for c in ("sched_time", "start_time", "end_time")],
         "job_bytes", "job_files",
     )
-    samples = M.latest_samples(record, prefix, keep=("k",))
+    samples = M.latest_samples(record, prefix, keep=("k",), specs=specs)
     return samples.withColumn("ts", grid.tick(F.col("k"))).drop("k")
 
 

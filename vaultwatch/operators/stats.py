@@ -55,18 +55,18 @@ def job_duration_quantiles(jobs: DataFrame, quantiles=(0.5, 0.9), accuracy: int
     )
 
 
-def series_cardinality(history: DataFrame, relative_error: float = 0.005) -> DataFrame:
-    """Approximate distinct series per target and UTC hour (HyperLogLog++).
+def series_cardinality(history: DataFrame) -> DataFrame:
+    """Distinct series per target and UTC hour.
 
     A series is ``(metric, name, level, status)`` within the target; null labels are
-    values like any other.  The default relative standard deviation of 0.5% keeps
-    estimates within 2% with wide margin.
+    values like any other.  Series are made distinct first, on all their labels, so a
+    target with very many of them is spread over tasks and the count adds one row each.
     """
     hour_us = F.lit(3_600_000_000)
     hour = F.timestamp_micros(F.floor(F.unix_micros("ts") / hour_us).cast("long") * hour_us)
-    series = F.struct("metric", "name", "level", "status")
-    return history.groupBy("scrape_job", "instance", hour.alias("hour")).agg(
-        F.approx_count_distinct(series, relative_error).cast("double").alias("series_estimate")
+    series = history.select("scrape_job", "instance", hour.alias("hour"), "metric", "name", "level", "status").distinct()
+    return series.groupBy("scrape_job", "instance", "hour").agg(
+        F.count(F.lit(1)).cast("double").alias("series_estimate")
     )
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vaultwatch.functions.time import utc_day
+from vaultwatch.operators import metrics as M
 from vaultwatch.operators import replay as R
 from vaultwatch.operators import series as S
 from vaultwatch.plans.landing import default_out
@@ -38,5 +39,6 @@ def replay_status_counts(spark: SparkSession, tables_dir: str, settings: Setting
     """
     grid = replay_grid(settings)
     lead_in = R.wall_clock_grid(settings.replay_first - settings.lookback, settings.replay_last, settings.step)
-    history = R.replay_latest_samples(read_jobs(spark, tables_dir), lead_in, settings.metric_prefix)
+    counted = [spec for spec in M.LATEST_METRICS if spec.source == "job_bytes"]
+    history = R.replay_latest_samples(read_jobs(spark, tables_dir), lead_in, settings.metric_prefix, counted)
     return S.status_counts(history, grid, settings.lookback, settings.metric_prefix + "latest_job_bytes_total")

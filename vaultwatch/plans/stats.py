@@ -17,7 +17,7 @@ def approx_job_bytes_quantiles(spark: SparkSession, tables_dir: str, settings: S
 
 
 def approx_series_cardinality(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
-    """Estimated distinct series per target and hour."""
+    """Distinct series per target and hour."""
     return ST.series_cardinality(read_history(spark, tables_dir))
 
 
