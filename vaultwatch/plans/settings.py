@@ -28,6 +28,8 @@ class Settings:
     lookback: dt.timedelta = dt.timedelta(minutes=5)
     # How far behind the newest sample others may still arrive: half a day of late deliveries.
     lateness: dt.timedelta = dt.timedelta(hours=12)
+    # New files that one micro-batch of a stream takes, so that a backlog is worked off in parts.
+    files_per_trigger: int = 1000
     # Names picked in the multi-value job-name variable.
     chosen_names: tuple[str, ...] = ("web-0000000-fs", "log-0000007-sys", "DNS-0000021-PGSQL")
     # Status regex of the failed-jobs panel queries.
