@@ -142,3 +142,14 @@ def test_random_label_values_round_trip(spark):
     assert parsed.quarantine.count() == 0
     got = sorted((r.name, r.value) for r in parsed.samples.collect())
     assert got == sorted((n, float(i)) for i, n in enumerate(names))
+
+
+def test_described_metrics_count_the_samples_at_hand(golden):
+    snapshot = M.metric_snapshot(golden, dt.date(2020, 11, 19))
+    found = {r.metric: r for r in M.describe_metrics(snapshot.where("level = 'F' or metric like '%bytes%'")).collect()}
+    assert {m: r.sample_count for m, r in found.items()} == {
+        m: 2 if "bytes" in m else 1 for m, level in EXPECTED if level == "F"}
+    assert {m for m, r in found.items() if r.kind == "counter"} == {m for m in found if m.endswith("_time")}
+    assert {tuple(r.label_names) for m, r in found.items() if "latest" in m} == {("level", "name", "status")}
+    assert {tuple(r.label_names) for m, r in found.items() if "summary" in m} == {("level", "name")}
+    assert all(r.help for r in found.values())

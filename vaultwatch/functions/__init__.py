@@ -9,7 +9,6 @@ from vaultwatch.functions.time import (
     format_epoch,
     ntz_literal,
     sample_value,
-    to_bigint,
     utc_day,
     zero_if_null,
 )
@@ -25,7 +24,6 @@ __all__ = [
     "ntz_literal",
     "sample_value",
     "status_class",
-    "to_bigint",
     "unescape_label_value",
     "utc_day",
     "with_value_text",

@@ -120,11 +120,6 @@ def checked_sum(c: Column | str, what: str = "sum") -> Column:
     )
 
 
-def to_bigint(c: Column | str) -> Column:
-    """Checked conversion to a 64-bit integer: with ANSI arithmetic an overflow fails."""
-    return (F.col(c) if isinstance(c, str) else c).cast("long")
-
-
 def sample_value(c: Column | str) -> Column:
     """A measure as a sample value (double; exact below 2**53)."""
     return (F.col(c) if isinstance(c, str) else c).cast("double")

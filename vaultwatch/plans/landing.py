@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultwatch import schema as S
+from vaultwatch.functions.time import calendar_day
 from vaultwatch.operators import exposition as X
 from vaultwatch.operators import jobs as J
 from vaultwatch.operators import metrics as M
@@ -37,7 +38,7 @@ def ingest_catalog_export(spark: SparkSession, tables_dir: str, settings: Settin
     out = out_dir or default_out(spark, "catalog", tables_dir)
     export = read_jobs(spark, tables_dir)
     check_files(export, S.JOBS)
-    runs = export.withColumn("sched_day", F.to_date("sched_time"))
+    runs = export.withColumn("sched_day", calendar_day("sched_time"))
     # Range partitions on (day, run) give each task a contiguous slice of days, so the
     # write makes about one file per task and day slice, and a day holding a third of
     # all runs is split over many tasks.  Copies meet in one partition, so the
