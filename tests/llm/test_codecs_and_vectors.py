@@ -98,6 +98,14 @@ def test_vector_groups_equal_all_pairs(spark):
     assert vector_dedup.group(vectors.where("false")).count() == 0
 
 
+def test_vectors_of_several_widths_are_grouped_by_width(spark):
+    rows = [(0, [1.0, 0.0, 0.0], 0), (1, [1.0, 0.1, 0.0], 0), (2, [1.0, 0.0], 0), (3, [2.0, 0.1], 0), (4, [1.0, 0.0, 0.0, 0.0], 0),
+            (5, [0.0, 1.0, 0.0], 0), (6, [3.0], 0), (7, [5.0], 0)]
+    vectors = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, label int").coalesce(1)
+    found = {r.vec_id: (r.n_links, r.component_id) for r in vector_dedup.group(vectors).collect()}
+    assert found == {0: (1, 0), 1: (1, 0), 2: (1, 2), 3: (1, 2), 4: (0, 4), 5: (0, 5), 6: (1, 6), 7: (1, 6)}
+
+
 def test_components_of_paths_stars_and_rings(spark):
     rng = random.Random(4)
     links = [(i, i + 1) for i in range(100, 160)] + [(200, 201 + i) for i in range(50)] + [(300 + i, 300 + (i + 1) % 9) for i in range(9)] + [(5, 5)]

@@ -25,19 +25,21 @@ TILE, LEADING = 1024, 8
 SLACK = 1e-9
 
 
-def unit(rows: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Which vectors can be compared, and those at length 1."""
+def unit(rows: pa.Array) -> pa.Array:
+    """The parts of each vector at length 1, as bytes; null for those that cannot be compared."""
     lists = rows.to_pylist()
-    width = max((len(x) for x in lists if x), default=0)
-    good = np.array([bool(x) and len(x) == width and None not in x for x in lists], bool)
-    data = np.array([x for x, g in zip(lists, good, strict=True) if g], float).reshape(-1, width)
-    with np.errstate(all="ignore"):
-        largest = np.abs(data).max(axis=1, initial=0)
-        data = data / largest[:, None]
-        data /= np.sqrt((data * data).sum(axis=1))[:, None]
-    finite = np.isfinite(data).all(axis=1) & (largest > 0) & np.isfinite(largest)
-    good[np.flatnonzero(good)[~finite]] = False
-    return good, data[finite]
+    widths = np.array([len(x) if x and None not in x else 0 for x in lists], int)
+    units = np.full(len(lists), None, object)
+    for width in np.unique(widths[widths > 0]):
+        at = np.flatnonzero(widths == width)
+        data = np.array([lists[i] for i in at], float)
+        with np.errstate(all="ignore"):
+            largest = np.abs(data).max(axis=1)
+            data = data / largest[:, None]
+            data /= np.sqrt((data * data).sum(axis=1))[:, None]
+        finite = np.isfinite(data).all(axis=1) & (largest > 0) & np.isfinite(largest)
+        units[at[finite]] = [x.tobytes() for x in data[finite]]
+    return pa.array(units, pa.binary())
 
 
 def principal_axes(vectors: DataFrame) -> np.ndarray:
@@ -67,18 +69,17 @@ def compare(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def group(vectors: DataFrame, vec_id: str = "vec_id", embedding: str = "embedding", label: str = "label") -> DataFrame:
     """The near-duplicate group of every vector: ``vec_id, n_links, component_id, kept``.
 
-    Vectors of one label are linked if their cosine is 0.93 or more.  A vector that is null,
-    zero, of another length than others, or has null or infinite parts is linked with nothing,
-    like one without label or id.  Equal vectors are compared once and counted each.
+    Vectors of one label and one number of parts are linked if their cosine is 0.93 or more.
+    A vector that is null, zero, or has null or infinite parts is linked with nothing, like one
+    without label or id.  Equal vectors are compared once and counted each.
     """
     vectors = vectors.select(F.col(vec_id).cast("bigint").alias("vec_id"), F.col(embedding).alias("embedding"), F.col(label).alias("label"))
 
     def to_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            good, data = unit(batch.column("embedding"))
-            kept = batch.filter(pa.array(good))
+            units = unit(batch.column("embedding"))
             yield pa.RecordBatch.from_arrays(
-                [kept.column("vec_id"), kept.column("label"), pa.array([x.tobytes() for x in data], pa.binary())], names=["vec_id", "label", "unit"])
+                [batch.column("vec_id"), batch.column("label"), units], names=["vec_id", "label", "unit"]).filter(units.is_valid())
 
     kind = vectors.schema["label"].dataType.simpleString()
     units = vectors.where("vec_id is not null and label is not null").mapInArrow(to_units, f"vec_id bigint, label {kind}, unit binary")
