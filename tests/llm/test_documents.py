@@ -6,6 +6,7 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pytest
 
 from tests.conftest import spark
@@ -72,6 +73,20 @@ def test_near_duplicate_groups_equal_all_pairs(spark, seed):
         (True, i) for i in sets if expected[i] == i)
 
 
+def test_documents_alike_meet_in_crowded_regions(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "REGION_PART", 16)
+    rng = np.random.default_rng(9)
+    # All share the values that name regions; 2i and 2i + 1 share most others too, but not those that follow.
+    sigs = rng.integers(0, 1 << 32, (400, near_dedup.VALUES), dtype=np.uint32)
+    sigs[1::2] = sigs[::2]
+    own = near_dedup.VALUES // near_dedup.REGIONS
+    sigs[:, ::own] = 7
+    sigs[:, 1::own] = rng.integers(0, 1 << 32, (400, near_dedup.REGIONS), dtype=np.uint32)
+    rows = [(i, bytearray(s.tobytes())) for i, s in enumerate(sigs)]
+    found = near_dedup.neighbours(spark.createDataFrame(rows, "doc_id bigint, signature binary")).collect()
+    assert sorted((r.a, r.b) for r in found) == [(i + 1, i) for i in range(0, 400, 2)]
+
+
 @pytest.mark.parametrize("seed", [3, 4])
 def test_repeated_passages_go_where_an_earlier_document_has_them(spark, seed):
     rows = make(seed)

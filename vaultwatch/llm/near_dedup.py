@@ -1,10 +1,8 @@
-"""Near-duplicate documents by an LSH forest.
+"""Near-duplicate documents by shared signature values.
 
-Documents are sets of word shingles.  A document's signature is sorted in several
-orders, each starting at another place of the signature.  In each order the documents
-with the longest common prefix are neighbours; how many values they share adapts to how
-crowded their region is.  Neighbours that look alike on the whole signature form
-families.  Within a family every document is compared with every other on the full
+Documents are sets of word shingles.  Several values of a document's signature each name a
+region, and all documents of a region meet, however crowded it is: large regions are dealt
+out in pairs of parts.  Those that look alike on the whole signature form families.  Within a family every document is compared with every other on the full
 shingle sets, so the links are exact and no text meets texts of other families.
 """
 
@@ -24,11 +22,11 @@ from vaultwatch.llm.words import FIRST, SECOND, Texts, chunks, read_texts
 SHINGLE = 5
 #: Links join documents that share at least this many hundredths of their shingles.
 PERCENT = 75
-#: Values of a signature, and the orders it is sorted in.
-VALUES, ORDERS = 64, 16
-#: Neighbours on either side that a document is compared with in each order.
-REACH = 3
-#: Equal values that make neighbours one family; a pair at the threshold has 48 +- 3.5.
+#: Values of a signature, and how many of them name regions.
+VALUES, REGIONS = 64, 16
+#: Documents of a region that are compared as one part; larger regions have several.
+REGION_PART = 2048
+#: Equal values that make two documents of a region one family; a pair at the threshold has 48 +- 3.5.
 ALIKE = 29
 #: Shingles that one task compares at once; larger families are dealt out in pairs of parts.
 FAMILY_PART = 1 << 20
@@ -90,49 +88,78 @@ def sketch(docs: DataFrame) -> DataFrame:
         run, "doc_id bigint, n_shingles bigint, same_hi bigint, same_lo bigint, signature binary")
 
 
-def neighbours(sketches: DataFrame) -> DataFrame:
-    """Pairs ``a, b`` of documents that are neighbours in some order and look alike."""
+def regions(sketches: DataFrame) -> DataFrame:
+    """``doc_id, region, low``: a row per region of a document, with the low bytes of its signature."""
 
-    def orders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each order sorts by its own values whole, then by the others' low bytes."""
-        own = VALUES // ORDERS
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
                 continue
             sig = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint32).reshape(-1, VALUES)
-            low = (sig & 0xFF).astype(np.uint8)
-            for i in range(ORDERS):
-                first = sig[:, i * own].astype(np.int64) | (i << 32)
-                more = np.ascontiguousarray(sig[:, i * own + 1:(i + 1) * own]).byteswap().view(np.uint8)
-                rest = np.hstack([more, np.roll(low, -i * own, axis=1)])
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id"), pa.array(first), pa.array([r.tobytes() for r in rest], pa.binary())],
-                    names=["doc_id", "region", "rest"])
-
-    def adjacent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
+            low = pa.array([r.tobytes() for r in (sig & 0xFF).astype(np.uint8)], pa.binary())
+            for i in range(REGIONS):
+                region = sig[:, i * (VALUES // REGIONS)].astype(np.int64) | (i << 32)
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(region), low], names=["doc_id", "region", "low"])
+
+    return sketches.select("doc_id", "signature").mapInArrow(run, "doc_id bigint, region bigint, low binary")
+
+
+def join_alike(group: np.ndarray, low: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links that join the rows of each group that look alike; equal groups stand together.
+
+    Every two rows of a group are compared unless other links join them already.
+    """
+    forest, a, b = Forest(len(group)), [], []
+    x, gap = np.arange(len(group)), 0
+    while len(x):
+        gap += 1
+        x = x[x + gap < len(group)]
+        x = x[group[x] == group[x + gap]]
+        roots = forest.roots()
+        apart = x[roots[x] != roots[x + gap]]
+        for i in apart[(low[apart] == low[apart + gap]).sum(axis=1) >= ALIKE].tolist():
+            if forest.join(i, i + gap):
+                a.append(i)
+                b.append(i + gap)
+    return np.array(a, np.int64), np.array(b, np.int64)
+
+
+def neighbours(sketches: DataFrame) -> DataFrame:
+    """Links ``a, b`` that join all documents that share a region and look alike."""
+    rows = regions(sketches)
+    held = rows.groupBy("region").agg(F.count(F.lit(1)).alias("held")).where("held > 1")
+    rows = rows.join(held, "region").withColumn("parts", F.ceil(F.col("held") / REGION_PART))
+    part = F.pmod(F.xxhash64("doc_id"), F.col("parts"))
+    # As in confirm(): a document meets its own part and all others.
+    rows = rows.withColumn("part", part).select(
+        "doc_id", "region", "low", F.explode(F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda other: F.struct(
+            F.least(other, F.col("part")).alias("first"), F.greatest(other, F.col("part")).alias("second")))).alias("pair"))
+    key = ["region", "first", "second"]
+    rows = rows.select("doc_id", "low", "region", "pair.*").repartition(*key).sortWithinPartitions(*key)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Compares whole groups; the last one of a batch waits for the rest of its rows."""
+
+        def links(keys: np.ndarray, ids: np.ndarray, low: np.ndarray) -> pa.RecordBatch:
+            a, b = join_alike(np.cumsum(np.r_[False, (keys[1:] != keys[:-1]).any(axis=1)]), low)
+            return pa.RecordBatch.from_arrays([pa.array(np.maximum(ids[a], ids[b])), pa.array(np.minimum(ids[a], ids[b]))], names=["a", "b"])
+
+        waiting = None
         for batch in batches:
             if not batch.num_rows:
                 continue
-            ids = batch.column("doc_id").to_numpy()
-            region = batch.column("region").to_numpy()
-            rest = batch.column("rest").to_pylist()
-            low = np.frombuffer(b"".join(r[-VALUES:] for r in rest), np.uint8).reshape(-1, VALUES)
-            if held:
-                ids, region, low = (np.concatenate(x) for x in zip(held, (ids, region, low), strict=True))
-            a, b = [], []
-            for gap in range(1, REACH + 1):
-                near = (region[gap:] == region[:-gap]) & ((low[gap:] == low[:-gap]).sum(axis=1) >= ALIKE)
-                a.append(ids[:-gap][near])
-                b.append(ids[gap:][near])
-            held = ids[-REACH:], region[-REACH:], low[-REACH:]
-            a, b = np.concatenate(a), np.concatenate(b)
-            yield pa.RecordBatch.from_arrays([pa.array(np.maximum(a, b)), pa.array(np.minimum(a, b))], names=["a", "b"])
-
-    rows = sketches.select("doc_id", "signature").mapInArrow(orders, "doc_id bigint, region bigint, rest binary")
-    # Neighbours that a partition's end separates meet in the other orders.
-    rows = rows.repartitionByRange("region", "rest", "doc_id").sortWithinPartitions("region", "rest", "doc_id")
-    return rows.mapInArrow(adjacent, "a bigint, b bigint").distinct()
+            rows = (np.column_stack([batch.column(c).to_numpy() for c in key]), batch.column("doc_id").to_numpy(),
+                    np.frombuffer(b"".join(batch.column("low").to_pylist()), np.uint8).reshape(-1, VALUES))
+            if waiting:
+                rows = tuple(np.concatenate(x) for x in zip(waiting, rows, strict=True))
+            last = int((rows[0] == rows[0][-1]).all(axis=1).argmax())
+            waiting = tuple(x[last:] for x in rows)
+            if last:
+                yield links(*(x[:last] for x in rows))
+        if waiting:
+            yield links(*waiting)
+
+    return rows.mapInArrow(run, "a bigint, b bigint").distinct()
 
 
 def compare_sets(ids: np.ndarray, h: np.ndarray, sizes: np.ndarray) -> tuple[list[int], list[int]]:
