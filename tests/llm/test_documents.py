@@ -157,6 +157,16 @@ def test_secrets_and_their_owners(spark):
     assert masked[0].startswith("é 😀 [secret]\" and token=short") and "AKIAA1" not in masked[0]
 
 
+def test_rows_without_or_with_equal_ids_are_masked_by_their_own_text(spark):
+    # Credentials below are made up for this test.
+    secret = "password=abcdefgh01234567"
+    texts = [(None, f"a {secret}"), (None, f"some longer text {secret} end"), (None, "clean words that stay as they are"),
+             (1, f"b {secret}"), (1, f"another text {secret}"), (1, f"b {secret}")]
+    docs = spark.createDataFrame([(i, t, "en", "s", "x", 1, 2, 3) for i, t in texts], SCHEMA)
+    found = sorted((r.doc_id or 0, r.text) for r in secret_scan.mask(docs).collect())
+    assert found == sorted((i or 0, t.replace(secret, "[secret]")) for i, t in texts)
+
+
 def test_quality_counts_and_guaranteed_cutoffs(spark):
     counts = {r.doc_id: r for r in quality_rules.count(spark.createDataFrame(make(6), SCHEMA), ["doc_id"]).collect()}
     for doc_id, text, *_ in make(6):

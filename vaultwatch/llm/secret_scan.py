@@ -27,7 +27,7 @@ MAX_OWNERS = 2
 MASK = "[secret]"
 
 
-def candidates(docs: DataFrame, owner: str, repository: list[str]) -> DataFrame:
+def candidates(docs: DataFrame, owner: str, repository: list[str], names: list[str]) -> DataFrame:
     """A row per match: ``row`` (number of the input row), ``kind, start, end, hash`` and its holders."""
 
     def matches(kind: str) -> Column:
@@ -40,7 +40,7 @@ def candidates(docs: DataFrame, owner: str, repository: list[str]) -> DataFrame:
             F.regexp_extract_all(text, regex, F.lit(group)).alias("value")))
 
     found = settle(docs.select(
-        F.monotonically_increasing_id().alias("row"), "doc_id", F.col(owner).alias("owner"),
+        F.monotonically_increasing_id().alias("row"), F.struct(*names).alias("names"), F.col(owner).alias("owner"),
         F.struct(*repository).alias("repository"), F.array_compact(F.array(*map(matches, KINDS))).alias("found")))
     so_far = Window.partitionBy("row", "kind").orderBy("pos")
     each = (
@@ -55,18 +55,19 @@ def candidates(docs: DataFrame, owner: str, repository: list[str]) -> DataFrame:
         holds = holds | ((F.col("kind") == kind) & F.col("value").rlike(rule))
     each = each.where(holds).select("row", "owner", "repository", "kind", (F.col("end") - F.col("length")).alias("start"),
                                     "end", F.xxhash64("value").alias("hash"))
-    return found.select("row", "doc_id"), settle(each)
+    return found.select("row", "names"), settle(each)
 
 
-def scan(docs: DataFrame, owner: str = "source", repository: tuple[str, ...] = ("source", "lang")) -> DataFrame:
+def scan(docs: DataFrame, owner: str = "source", repository: tuple[str, ...] = ("source", "lang"),
+         names: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """The secrets of every document.
 
-    Returns a row per input row: ``doc_id``, ``secrets`` (array of ``start, rank, kind, end,
+    Returns a row per input row: the columns ``names``, ``secrets`` (array of ``start, rank, kind, end,
     live`` in order; places count characters, the end is exclusive) with ``live`` false for
     values that more than two owners hold.  A null text has no secrets, a null owner is an
     owner like others, and repeated rows are scanned each for itself.
     """
-    rows, each = candidates(docs, owner, list(repository))
+    rows, each = candidates(docs, owner, list(repository), list(names))
     # Copies within an owner are merged before they meet, so a value in very many documents is one row per owner.
     held = each.select("hash", "owner", "repository").distinct().groupBy("hash").agg(
         F.countDistinct(F.struct("owner")).alias("owners"), F.count(F.lit(1)).alias("repositories"))
@@ -76,7 +77,7 @@ def scan(docs: DataFrame, owner: str = "source", repository: tuple[str, ...] = (
         each.join(held, "hash").where(F.col("kind").isin(*BASE) | live).groupBy("row")
         .agg(F.sort_array(F.collect_list(F.struct("start", rank.alias("rank"), "kind", "end", live.alias("live")))).alias("secrets"))
     )
-    return rows.join(secrets, "row", "left").select("doc_id", F.coalesce("secrets", F.array().cast(
+    return rows.join(secrets, "row", "left").select("names.*", F.coalesce("secrets", F.array().cast(
         secrets.schema["secrets"].dataType)).alias("secrets"))
 
 
@@ -99,10 +100,12 @@ def masked(text: Column, secrets: Column) -> Column:
 
 
 def mask(docs: DataFrame) -> DataFrame:
-    """The documents with their secrets masked; rows that repeat a ``doc_id`` are taken as copies."""
-    found = scan(docs).where(F.size("secrets") > 0).groupBy("doc_id").agg(F.first("secrets").alias("secrets"))
-    found = found.select(F.col("doc_id").alias("of"), "secrets")
+    """The documents with their secrets masked, each row by its own text, also where ``doc_id`` repeats or is null."""
+    # Equal texts have equal secrets; the id keeps a text in very many documents from meeting in one task.
+    texts = docs.select("doc_id", "text", "source", "lang", F.sha2("text", 256).alias("digest"))
+    found = scan(texts, names=("doc_id", "digest")).where(F.size("secrets") > 0)
+    found = found.groupBy(F.col("doc_id").alias("of"), "digest").agg(F.first("secrets").alias("secrets"))
     row = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"))
-    joined = row.join(found, F.col("row.doc_id").eqNullSafe(F.col("of")), "left")
+    joined = row.join(found, F.col("row.doc_id").eqNullSafe(F.col("of")) & (F.sha2("row.text", 256) == F.col("digest")), "left")
     text = F.when(F.col("secrets").isNull(), F.col("row.text")).otherwise(masked(F.col("row.text"), F.col("secrets")))
     return joined.select(*((text if c == "text" else F.col("row")[c]).alias(c) for c in docs.columns))
