@@ -133,6 +133,13 @@ def test_mix_meets_its_targets(spark):
     assert sum(len(words(r.text)) for r in drawn.collect()) == sum(r.taken for r in got)
 
 
+def test_a_document_taken_in_part_keeps_its_lines(spark):
+    text = "  é one\n\ntwo\tthree  four\nfive six 😀 eight nine"
+    docs = spark.createDataFrame([(1, text, "en", "s", "x", 1, 2, 3)], SCHEMA)
+    drawn = sorted(r.text for r in source_mix.draw(docs, share=1.5).collect())
+    assert drawn == ["  é one\n\ntwo\tthree  four", text]
+
+
 def test_secrets_and_their_owners(spark):
     # Credentials below are made up for this test.
     live, copied = "Zx81kQp0Ls7vN3dR5tYw9aBc", "Ex4mpleKeyFromTheManual00"

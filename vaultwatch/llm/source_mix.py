@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from vaultwatch.llm.storage import settle
 
 WORD = r"[^\x20\x09-\x0D]+"
-SPACES = r"[\x20\x09-\x0D]+"
 #: Groups that a source's documents are dealt into by their seeded order; running sums over
 #: the groups of a source and over the documents of a group replace one over the source.
 DEALS = 4096
@@ -80,13 +79,14 @@ def plan(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1
 def draw(docs: DataFrame, **settings) -> DataFrame:
     """The documents of the mix, repeats as rows of their own; the settings are those of :func:`plan`.
 
-    A document that is taken in part keeps its first words, joined by single spaces.
+    A document that is taken in part keeps its text as given up to the last word taken.
     Documents without words are not in the mix.
     """
     size, taken = F.col("size"), F.col("taken")
     copies = F.sequence(F.lit(1), F.ceil(taken / size).cast("int"))
     planned = plan(docs, **settings).where((taken > 0) & (size > 0)).withColumn("copy", F.explode(copies))
-    words = F.filter(F.split("row.text", SPACES), lambda w: w != "")
     last = taken - (F.col("copy") - 1) * size
-    text = F.when(last >= size, F.col("row.text")).otherwise(F.array_join(F.slice(words, 1, last.cast("int")), " "))
+    parts = F.split("row.text", WORD, -1), F.regexp_extract_all("row.text", F.lit(WORD), F.lit(0))  # spaces before each word, and words
+    length = sum(F.aggregate(F.slice(x, 1, last.cast("int")), F.lit(0), lambda n, part: n + F.length(part)) for x in parts)
+    text = F.when(last >= size, F.col("row.text")).otherwise(F.substring("row.text", F.lit(1), length))
     return planned.select(*((text if c == "text" else F.col("row")[c]).alias(c) for c in docs.columns))
