@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import os
 import random
+import time
 from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import spark
-from vaultwatch.llm import piece_codec, revisits, token_files, vector_dedup
+from vaultwatch.llm import byte_codec, piece_codec, revisits, token_files, vector_dedup
 from vaultwatch.llm.components import smallest_reachable
 from vaultwatch.llm.storage import new_path
 
@@ -77,6 +79,41 @@ def test_pieces_equal_the_library(spark, tokenizer_dir):
         assert found[i].text == library.decode(ids)
 
 
+    assert piece_codec.encode(docs.where("false"), name).count() == 0
+    one_pass = {r.doc_id: (r.ids, r.text) for r in piece_codec.encode(docs, name, decoded=True).collect()}
+    assert one_pass == {i: (r.ids, r.text) for i, r in found.items()}
+
+
+def test_long_runs_of_spaces_take_little_time(tokenizer_dir):
+    import sentencepiece
+
+    name, text = f"{tokenizer_dir}/piece_bpe_32k.model", "a" + " " * 100_000 + "b"
+    pieces = piece_codec.PieceModel(name)
+    pieces.encode(["warm up"])
+    start = time.perf_counter()
+    ids, _ = pieces.encode([text])
+    assert time.perf_counter() - start < 10
+    assert ids.tolist() == sentencepiece.SentencePieceProcessor(model_file=name).encode(text, add_eos=True)
+
+
+def test_byte_level_ids_equal_the_library(spark, tokenizer_dir):
+    from tokenizers import Tokenizer
+
+    name = f"{tokenizer_dir}/byte_bpe_50k.json"
+    library = Tokenizer.from_file(name)
+    texts = made_up_texts(6, 1500) + [" " * 50_000, "ab" * 30_000, "a" * 10_001, "\t \t x \n  y", "\x85\u3000 \u180e"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").withColumn("ids", F.lit("a name in use"))
+    encoded = byte_codec.encode(docs, name, decoded=True)
+    found = {r.doc_id: r for r in encoded.collect()}
+    again = {r.doc_id: r.text for r in byte_codec.decode(encoded, name).collect()}
+    for i, text in enumerate(texts):
+        ids = library.encode(text or "", add_special_tokens=False).ids
+        assert list(found[i].ids) == ids
+        assert bytes(found[i].packed) == np.array(ids, "<u4").tobytes()
+        assert found[i].text == again[i] == library.decode(ids, skip_special_tokens=False)
+    assert byte_codec.encode(docs.where("false"), name).count() == 0
+
+
 def test_vector_groups_equal_all_pairs(spark):
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(6, 24))

@@ -3,22 +3,24 @@
 from __future__ import annotations
 
 import os
-import zlib
+from string import ascii_lowercase, ascii_uppercase
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vaultwatch.llm import byte_codec as B
 from vaultwatch.llm import compression_quality as C
+from vaultwatch.llm import merkle as K
 from vaultwatch.llm import near_dedup as N
 from vaultwatch.llm import piece_codec as P
 from vaultwatch.llm import quality_rules as Q
 from vaultwatch.llm import secret_scan as X
 from vaultwatch.llm import source_mix as M
 from vaultwatch.llm import substring_dedup as S
+from vaultwatch.llm import token_alignment as A
 from vaultwatch.llm import token_files as E
 from vaultwatch.llm import vector_dedup as V
-from vaultwatch.llm.storage import new_path
+from vaultwatch.llm.storage import new_path, settle
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -64,21 +66,45 @@ def token_files(spark: SparkSession, tables_dir: str, tokenizer: str | None = No
     path = new_path(spark)
     E.write(table(spark, tables_dir, "documents"), path, tokenizer or f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json", 1)
 
-    @F.pandas_udf("bigint")
-    def crc32(ids: pd.Series) -> pd.Series:
-        return ids.map(lambda x: zlib.crc32(x.astype("<u4").tobytes()))
-
-    return E.read(spark, path).select("doc_id", "start", F.size("ids").cast("bigint").alias("n_tokens"), crc32("ids").alias("ids_crc32"))
+    return E.read(spark, path).select("doc_id", "start", F.size("ids").cast("bigint").alias("n_tokens"), F.col("crc32").alias("ids_crc32"))
 
 
 def piece_round_trip(spark: SparkSession, tables_dir: str, model: str | None = None) -> DataFrame:
     """Digests of every document's piece ids and of the text that they decode to."""
     model = model or f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model"
-    found = P.decode(P.encode(table(spark, tables_dir, "documents"), model), model)
+    found = P.encode(table(spark, tables_dir, "documents"), model, decoded=True)
     return found.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
                         F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
 
 
+def byte_round_trip(spark: SparkSession, tables_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Digests of every document's byte-level ids and of the text that they decode to."""
+    tokenizer = tokenizer or f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
+    found = B.encode(table(spark, tables_dir, "documents"), tokenizer, decoded=True)
+    return found.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), F.sha2("packed", 256).alias("ids_sha256"),
+                        F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def manifest_proofs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's place in a Merkle manifest, and whether a copy with some texts in small letters still agrees."""
+    docs = table(spark, tables_dir, "documents")
+    tampered = F.when(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.translate("text", ascii_uppercase, ascii_lowercase)).otherwise(F.col("text"))
+    found = K.prove(K.build(docs, K.digest(*(tampered if c == "text" else F.col(c) for c in K.COLUMNS))))
+    return found.select("doc_id", "leaf", "subroot", "root", F.sha2("proof", 256).alias("proof_sha256"), "folded_root",
+                        (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def token_alignment(spark: SparkSession, tables_dir: str, tokenizer: str | None = None, model: str | None = None) -> DataFrame:
+    """How byte-level and piece tokens line up in every document, and how common its links are."""
+    tokenizer = tokenizer or f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
+    model = model or f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model"
+    groups = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    found = A.align(table(spark, tables_dir, "documents"), tokenizer, model)
+    found = settle(found.select("doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), groups.alias("groups_sha256"), "links"))
+    return A.rate(found, tokenizer, model).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
 def compression_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quality score of every document, learned without a fifth of the labels."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0

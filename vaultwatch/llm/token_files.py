@@ -16,6 +16,7 @@ import json
 import os
 import re
 import struct
+import zlib
 from collections.abc import Iterator
 from functools import cache
 
@@ -25,15 +26,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vaultwatch.llm.storage import settle
+from vaultwatch.llm.token_tables import WordTable, id_lists, per_text
 from vaultwatch.llm.words import chunks
 
 MAGIC, HEADER = b"EFT1", struct.Struct("<4sIQQQ")
 #: Ids after which a shard ends with the document at hand.
-SHARD_IDS = 1 << 19
-#: Words whose ids a worker keeps at hand.
-KNOWN_WORDS = 500_000
-#: Bytes of words that are worth keeping: longer ones seldom come again.
-SHORT = 14
+SHARD_IDS = 1 << 18
 SELECT_STEP = 256
 
 
@@ -104,7 +102,10 @@ class WordEncoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.whole = Tokenizer.from_file(path)
-        self.known: dict[bytes, bytes] = {}
+        alone, spaced = (self.whole.encode(t, add_special_tokens=False).ids for t in ("a", " \n a \t\r\n  a "))
+        if spaced != alone * 2:
+            raise ValueError("only tokenizers that drop white space are supported")
+        self.known = WordTable(self.encode_words)
         settings = json.loads(self.whole.to_str())
         self.special = [t["content"].lower().encode() for t in settings["added_tokens"]]
         suffix = settings["model"].get("end_of_word_suffix")
@@ -125,28 +126,28 @@ class WordEncoder:
                 return MARKS.sub(rb"\1 \2", low).split()
         return text.split()
 
-    def encode_words(self, words: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
-        """Each word with its ids; words of small letters go many to a call, as their last tokens show their ends."""
-        plain = [w for w in words if self.lowers and PLAIN.fullmatch(w.decode())]
-        for at in range(0, len(plain), 1000):
-            part = plain[at:at + 1000]
-            ids = np.array(self.plain.encode(b" ".join(part).decode(), add_special_tokens=False).ids, np.uint32)
-            data, ends = ids.tobytes(), (4 * np.flatnonzero(self.ends[ids]) + 4).tolist()
-            yield from zip(part, (data[a:b] for a, b in zip([0, *ends], ends, strict=False)), strict=True)
-        rest = list(set(words).difference(plain))
-        for word, found in zip(rest, self.whole.encode_batch_fast([w.decode() for w in rest], add_special_tokens=False), strict=True):
-            yield word, np.array(found.ids, np.uint32).tobytes()
-
-    def __call__(self, texts: list[bytes | None]) -> list[bytes]:
-        """The ids of each text as 32-bit integers."""
+    def encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of words and how many each has; words of small letters go many to a call, as their last tokens show their ends."""
+        plain = np.array([self.lowers and PLAIN.fullmatch(w.decode()) is not None for w in words], bool)
+        known = list(itertools.compress(words, plain.tolist()))
+        ids = [np.zeros(0, np.int64)]
+        ids += [self.plain.encode(b" ".join(known[at:at + 1000]).decode(), add_special_tokens=False).ids for at in range(0, len(known), 1000)]
+        ids = np.concatenate(ids).astype(np.int64)
+        sizes = np.zeros(len(words), np.int64)
+        if len(ids):
+            sizes[plain] = np.diff(np.flatnonzero(self.ends[ids]) + 1, prepend=0)
+        rest = self.whole.encode_batch_fast([w.decode() for w in itertools.compress(words, (~plain).tolist())], add_special_tokens=False)
+        sizes[~plain] = [len(found.ids) for found in rest]
+        own = np.repeat(plain, sizes)
+        out = np.empty(len(own), np.int64)
+        out[own], out[~own] = ids, list(itertools.chain.from_iterable(found.ids for found in rest))
+        return out, sizes
+
+    def __call__(self, texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of texts, end to end, and how many each has."""
         words = [self.split(t or b"") for t in texts]
-        ids = {w: self.known.get(w) for w in set(itertools.chain.from_iterable(words))}
-        found = dict(self.encode_words([w for w, i in ids.items() if i is None]))
-        ids.update(found)
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        self.known.update((w, i) for w, i in found.items() if len(w) <= SHORT)
-        return [b"".join(map(ids.__getitem__, w)) for w in words]
+        ids, sizes = self.known(list(itertools.chain.from_iterable(words)))
+        return ids, per_text(sizes, np.fromiter(map(len, words), np.int64, len(words)))
 
 
 #: Small letters that are composed as they are; ASCII marks between a word and white space.
@@ -156,7 +157,7 @@ MARKS = re.compile(rb"([a-z])([!-&(-/:-@[-`{-~]+)(?![^ \t-\r])")
 
 @cache
 def encoder(path: str) -> WordEncoder:
-    """One encoder per worker, which keeps the words it has seen from task to task."""
+    """One encoder per worker, which keeps the words it has seen from task to task, within a bound."""
     return WordEncoder(path)
 
 
@@ -172,7 +173,6 @@ def write(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> None:
         from pyspark import TaskContext
 
         encode = encoder(tokenizer)
-        end = np.uint32(end_id).tobytes()
         part, shard = TaskContext.get().partitionId(), 0
         doc_ids, ids, sizes, held = [], [], [], 0
 
@@ -183,10 +183,10 @@ def write(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> None:
                  pa.array([held], pa.int64()), pa.array([data], pa.binary())], names=["part", "shard", "doc_ids", "n_ids", "data"])
 
         for batch, texts in chunks(batches):
-            found = encode(texts)
+            found, counts = encode(texts)
             doc_ids.append(batch.column("doc_id").to_pylist())
-            ids.append(np.frombuffer(b"".join([part for f in found for part in (f, end)]), np.uint32))
-            sizes.append(np.fromiter(map(len, found), np.int64, len(found)) // 4 + 1)
+            ids.append(np.insert(found, np.cumsum(counts), end_id).astype(np.uint32))
+            sizes.append(counts + 1)
             held += len(ids[-1])
             if held >= SHARD_IDS:
                 yield done()
@@ -201,24 +201,34 @@ def write(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> None:
 
 
 def read(spark: SparkSession, path: str) -> DataFrame:
-    """The documents of written shards: ``doc_id``, ``start`` (ids of all documents before it) and ``ids``."""
+    """The documents of written shards: ``doc_id``, ``start`` (ids of all documents before it), ``ids`` and ``crc32``.
+
+    The checksum is that of the document's ids as little-endian unsigned 32-bit integers.
+    """
     shards = spark.read.parquet(path)
-    order = Window.orderBy("part", "shard").rowsBetween(Window.unboundedPreceding, -1)  # a row per shard
-    starts = settle(shards.select("part", "shard", F.coalesce(F.sum("n_ids").over(order), F.lit(0)).alias("first")))
+    # Shards are summed up within their part, then parts, of which there is one per task that wrote.
+    parts = shards.groupBy("part").agg(F.sum("n_ids").alias("held"))
+    before_part = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.select("part", F.coalesce(F.sum("held").over(before_part), F.lit(0)).alias("before"))
+    before = Window.partitionBy("part").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
+    starts = shards.select("part", "shard", F.coalesce(F.sum("n_ids").over(before), F.lit(0)).alias("inside")).join(parts, "part")
+    starts = settle(starts.select("part", "shard", (F.col("before") + F.col("inside")).alias("first")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
-                shard = Shard(row["data"])
+            for i in range(batch.num_rows):
+                shard = Shard(batch.column("data")[i].as_buffer())
+                doc_ids, first = batch.column("doc_ids")[i].values, batch.column("first")[i].as_py()
                 ends = shard.ends()
                 for at in range(0, shard.n, 1000):
                     to = min(at + 1000, shard.n)
                     bounds = np.r_[shard.end(at - 1), ends[at:to]]
-                    ids = shard.ids[bounds[0]:bounds[-1]].astype(np.int32)
+                    ids = shard.ids[bounds[0]:bounds[-1]].astype("<u4")
+                    cuts = 4 * (bounds - bounds[0])
+                    sums = [zlib.crc32(ids.view(np.uint8)[a:b]) for a, b in zip(cuts.tolist(), cuts[1:].tolist(), strict=False)]
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(row["doc_ids"][at:to], pa.int64()), pa.array(bounds[:-1] + row["first"]),
-                         pa.ListArray.from_arrays(pa.array((bounds - bounds[0]).astype(np.int32)), pa.array(ids))],
-                        names=["doc_id", "start", "ids"])
+                        [doc_ids.slice(at, to - at), pa.array(bounds[:-1] + first), id_lists(ids, np.diff(bounds)), pa.array(sums, pa.int64())],
+                        names=["doc_id", "start", "ids", "crc32"])
 
     return shards.join(starts, ["part", "shard"]).select("doc_ids", "data", "first").mapInArrow(
-        run, "doc_id bigint, start bigint, ids array<int>")
+        run, "doc_id bigint, start bigint, ids array<int>, crc32 bigint")
