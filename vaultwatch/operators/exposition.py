@@ -119,7 +119,7 @@ SAMPLE_COLUMNS = ["file", "line_no", "metric", "instance", "name", "level", "sta
 QUARANTINE_COLUMNS = ["file", "line_no", "line"]
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, keep: list[str] | tuple[str, ...] = ()) -> DataFrame:
     """Archived lines ``(file, line_no, line)`` with the sample that each ``valid`` one holds.
 
     Each line loses one trailing carriage return and then its trailing spaces; blank
@@ -128,6 +128,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     and ``ts`` from its millisecond timestamp or else the time in the file name.
     ``instance`` is the path's third segment with its last ``_`` made ``:``.  Of other
     lines only ``file``, ``line_no`` and ``line`` are set; ``line`` is null on valid ones.
+    The columns ``keep`` ride along.
     """
     clean = F.regexp_replace(F.regexp_replace(F.col("line"), r"\r\z", ""), r" +\z", "")
     df = lines.withColumn("_text", clean).where((F.col("_text") != "") & ~F.col("_text").startswith("#"))
@@ -144,7 +145,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     # that is made from them.
     p = F.when(F.col("valid"), F.col("_parts"))
     df = df.select(
-        *QUARANTINE_COLUMNS, "valid", p.alias("_parts"),
+        *QUARANTINE_COLUMNS, *keep, "valid", p.alias("_parts"),
         F.substring_index(p, _SEP, 1).alias("_metric"),
         F.substring_index(F.substring_index(p, _SEP, -2), _SEP, 1).alias("_value"),
         F.substring_index(p, _SEP, -1).alias("_ms"),
@@ -159,7 +160,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     ts = F.when(ms != "", F.timestamp_millis(ms.cast("long"))).when(ms == "", F.timestamp_micros(ntz_micros(file_wall)))
     segment = F.element_at(F.split(F.col("file"), "/"), 3)
     return df.select(
-        "file", "line_no",
+        *keep, "file", "line_no",
         F.when(~F.col("valid"), F.col("line")).alias("line"),
         "valid",
         F.col("_metric").alias("metric"),

@@ -7,10 +7,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vaultwatch.operators import concurrency, restore
 from vaultwatch.operators import jobs as J
+from vaultwatch.operators.changes import merge_job_changes
 from vaultwatch.plans.landing import default_out
 from vaultwatch.plans.settings import DEFAULT, Settings
-from vaultwatch.sources.tables import read_jobs
+from vaultwatch.sources.tables import read_job_changes, read_jobs
 
 
 def filter_backups(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
@@ -78,3 +80,14 @@ def stale_backups(spark: SparkSession, tables_dir: str, settings: Settings = DEF
     """Job levels whose newest successful backup is older than the limit at the end of the report day."""
     end_of_day = dt.datetime.combine(settings.report_day + dt.timedelta(days=1), dt.time())
     return J.stale_backups(read_jobs(spark, tables_dir), end_of_day, settings.stale_after)
+
+
+def run_concurrency(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """How many runs each director works on at once, hour by hour."""
+    return concurrency.run_concurrency(read_jobs(spark, tables_dir))
+
+
+def restore_chains(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """The runs needed to restore every backup job, in order, from the catalog with all changes applied."""
+    runs = merge_job_changes(read_jobs(spark, tables_dir), read_job_changes(spark, tables_dir))
+    return restore.restore_chains(runs)

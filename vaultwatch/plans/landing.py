@@ -13,14 +13,16 @@ from pyspark.sql import functions as F
 
 from vaultwatch import schema as S
 from vaultwatch.functions.time import calendar_day
+from vaultwatch.operators import changes as C
 from vaultwatch.operators import exposition as X
 from vaultwatch.operators import jobs as J
 from vaultwatch.operators import metrics as M
+from vaultwatch.operators import rollup as R
 from vaultwatch.plans.settings import DEFAULT, Settings
 from vaultwatch.session import scratch_path
 from vaultwatch.sources import exposition as XS
-from vaultwatch.sources.landing import replace_table, write_history
-from vaultwatch.sources.tables import check_files, read_exposition_lines, read_history, read_jobs
+from vaultwatch.sources.landing import replace_partitions, replace_table, write_history
+from vaultwatch.sources.tables import check_files, read_exposition_lines, read_history, read_job_changes, read_jobs
 
 
 def default_out(spark: SparkSession, job: str, tables_dir: str) -> str:
@@ -72,8 +74,9 @@ def collect_metric_snapshot(spark: SparkSession, tables_dir: str, settings: Sett
     runs.write.mode("overwrite").parquet(f"{out}/runs")
     snap = M.metric_snapshot(spark.read.parquet(f"{out}/runs"), settings.report_day, settings.metric_prefix)
     snap = M.attach_target(snap, ts=settings.snapshot_ts)
-    replace_table(snap, f"{out}/samples", ["ts"])
-    landed = spark.read.parquet(f"{out}/samples")
+    # Earlier collections stay; one that is repeated replaces itself.
+    replace_partitions(snap, f"{out}/samples", ["ts"])
+    landed = spark.read.schema(snap.schema).parquet(f"{out}/samples").where(F.col("ts") == F.lit(settings.snapshot_ts))
     bad = landed.where(
         (F.col("metric").contains("_latest_") & F.col("status").isNull())
         | F.col("value").isNull() | (F.col("value") < 0)
@@ -112,3 +115,38 @@ def ingest_exposition_archive(spark: SparkSession, tables_dir: str, settings: Se
     counts = spark.read.parquet(f"{out}/quarantine").groupBy("file").agg(F.count(F.lit(1)).alias("lines"))
     counts.write.mode("overwrite").parquet(f"{out}/quarantine_counts")
     return landed.where("valid").select(*X.SAMPLE_COLUMNS)
+
+
+def catalog_history(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT, out_dir: str | None = None) -> DataFrame:
+    """Land every version of every run with its period of validity; current versions are a partition of their own."""
+    out = out_dir or default_out(spark, "versions", tables_dir)
+    history = C.catalog_history(read_jobs(spark, tables_dir), read_job_changes(spark, tables_dir))
+    replace_table(history.withColumn("current", F.col("valid_to").isNull()), out, ["current"])
+    return spark.read.schema(history.schema).parquet(out).select(*history.columns)
+
+
+def history_rollup(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT, out_dir: str | None = None) -> DataFrame:
+    """Land stored samples as one row per series and hour; a reload replaces the hours that it holds."""
+    out = out_dir or default_out(spark, "rollup", tables_dir)
+    rollup = R.hourly_rollup(read_history(spark, tables_dir))
+    number = F.floor(F.unix_seconds("hour") / 3600).cast("long")
+    replace_partitions(rollup.withColumn("hour_no", number).hint("rebalance", "hour_no"), out, ["hour_no"])
+    return spark.read.schema(rollup.schema).parquet(out).select(*rollup.columns)
+
+
+def exposition_round_trip(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT, out_dir: str | None = None) -> DataFrame:
+    """Which series of the report day's snapshot survive being written as text and parsed back, and with which value."""
+    out = out_dir or default_out(spark, "round_trip", tables_dir)
+    publish_exposition_files(spark, tables_dir, settings, out)
+    stamp = settings.snapshot_ts.strftime("%Y%m%dT%H%M%SZ")
+    lines = XS.read_target_files(spark, f"{out}/files").select(
+        *(F.col(c).alias(f"from_{c}") for c in X.TARGET), F.lit(f"archive/day/target/{stamp}.prom").alias("file"), F.lit(0).alias("line_no"), "line")
+    came = X.parse_lines(lines, keep=[f"from_{c}" for c in X.TARGET]).where("valid")
+    came = came.select("metric", F.col("from_scrape_job").alias("scrape_job"), F.col("from_instance").alias("instance"), "name", "level", "status",
+                       "value", F.lit(True).alias("came"))
+    snap = M.metric_snapshot(read_jobs(spark, tables_dir), settings.report_day, settings.metric_prefix)
+    status = F.when(F.col("metric").contains("_latest_"), F.coalesce("status", F.lit(""))).otherwise(F.col("status"))
+    sent = snap.withColumn("status", status).groupBy(*S.SERIES_KEY).agg(F.count(F.lit(1)).alias("copies"))
+    same = [sent[c].eqNullSafe(came[c]) for c in S.SERIES_KEY]
+    return sent.join(came, same, "left").select(
+        *(sent[c] for c in S.SERIES_KEY), "copies", F.coalesce("came", F.lit(False)).alias("survived"), "value")

@@ -22,6 +22,11 @@ def write_exposition(lines: DataFrame, path: str) -> None:
     )
 
 
+def read_target_files(spark: SparkSession, path: str) -> DataFrame:
+    """The lines that :func:`write_exposition` wrote, each with its target; their order is not kept."""
+    return spark.read.schema("line string, scrape_job string, instance string").option("lineSep", "\n").text(path)
+
+
 def read_exposition_files(spark: SparkSession, path: str) -> DataFrame:
     """Archived documents as ``(file, line_no, line)``, one row per line.
 

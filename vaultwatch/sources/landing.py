@@ -13,6 +13,11 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str]) -> None:
     df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
 
 
+def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
+    """Write ``df`` into the table at ``path``; partitions that it has rows for are replaced, others stay."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, asked of the Hadoop file system that serves it."""
     jvm = spark.sparkContext._jvm
