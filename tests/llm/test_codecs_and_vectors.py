@@ -165,11 +165,13 @@ def test_revisits_find_the_latest_earlier_response(spark):
         (7, "http://example.org/other", at(9), True, {}),
         (8, None, at(9), True, {}),
         (9, page, None, True, {}),
+        (10, "http://example.org/weak", at(0), False, {"ETag": 'W/"1"'}),
+        (11, "http://example.org/weak", at(1), True, {"ETag": '"1"'}),
     ]
     captures = spark.createDataFrame(rows, "record_id bigint, url string, captured timestamp, revisit boolean, headers map<string,string>")
     found = {r.record_id: r for r in revisits.resolve(captures).collect()}
     assert {i: (r.refers_to, r.outcome) for i, r in found.items()} == {
-        2: (1, "resolved"), 3: (1, "changed"), 5: (4, "resolved"), 6: (4, "resolved"), 7: (None, "missing"), 8: (None, "missing"), 9: (None, "missing")}
+        2: (1, "resolved"), 3: (1, "changed"), 5: (4, "resolved"), 6: (4, "resolved"), 7: (None, "missing"), 8: (None, "missing"), 9: (None, "missing"), 11: (10, "resolved")}
     assert found[2].headers == {"etag": "1", "content-length": "90", "server": "new"}
     assert found[2].url == "http://example.org/a?a=1&b=2"
     assert revisits.resolve(captures.where("false")).count() == 0

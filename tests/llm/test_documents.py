@@ -239,3 +239,21 @@ def test_digest_of_kept_words_is_that_of_the_text(spark):
     docs = spark.createDataFrame([(1, "a  b\nc", "en", "s", "x", 1, 2, 3)], SCHEMA)
     text = substring_dedup.remove_repeats(docs).first().text
     assert hashlib.sha256(text.encode()).hexdigest() == hashlib.sha256(b"a b c").hexdigest()
+
+
+def test_bad_documents_may_all_be_long(spark):
+    rng = random.Random(12)
+    # Made up for the test: good prose in short texts, junk in texts of more than 60,000 characters.
+    good = [" ".join(rng.choice(["the", "river", "ran", "past", "our", "old", "house", "and", "fields"]) for _ in range(80)) for _ in range(40)]
+    bad = ["".join(rng.choice("#$%&XQZ 0987") for _ in range(200)) * 310 for _ in range(40)]
+    docs = spark.createDataFrame(list(enumerate(good + bad)), "doc_id bigint, text string")
+    labels = spark.createDataFrame([(i, int(i < 40)) for i in range(80)], "doc_id bigint, quality int")
+    scores = {r.doc_id: r.score for r in compression_quality.score(docs, labels).collect()}
+    assert min(scores[i] for i in range(40)) > max(scores[i] for i in range(40, 80))
+
+
+def test_a_key_in_many_repositories_of_one_owner_is_a_copy(spark):
+    key = "Zx81kQp0Ls7vN3dR5tYw9aBc"  # made up for the test
+    docs = spark.createDataFrame([(i, f"key {key}", "one", f"r{i}") for i in range(9)], "doc_id bigint, text string, source string, lang string")
+    assert all(not r.secrets for r in secret_scan.scan(docs).collect())
+    assert all(r.secrets[0].live for r in secret_scan.scan(docs.where("doc_id < 5")).collect())

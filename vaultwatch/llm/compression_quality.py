@@ -19,8 +19,9 @@ from vaultwatch.llm.storage import settle
 from vaultwatch.llm.words import chunks
 
 #: Bounds of the samples that are fitted on: documents per dictionary, characters of each of
-#: them, and documents of the calibration.  Every document is scored.
-PER_CLASS, LONGEST, CALIBRATION = 1000, 50_000, 20_000
+#: them (longer ones give a stretch from anywhere in them), and documents of the calibration, for
+#: which one label in four is set aside.  Every document is scored, whole.
+PER_CLASS, LONGEST, CALIBRATION, ASIDE = 1000, 10_000, 20_000, 4
 DICTIONARY_BYTES, LEVEL = 1 << 17, 3
 
 
@@ -81,18 +82,21 @@ def score(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """
     labels = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
     turn = F.xxhash64("doc_id")
+    aside = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(ASIDE)) == 0
+    if labels.where(aside).select("quality").distinct().count() < 2:
+        aside = F.lit(None)  # too few labels to spare any: both steps use all
     samples = []
     for quality in (1, 0):
-        picked = labels.where(F.col("quality") == quality).orderBy(turn).limit(PER_CLASS).select("doc_id")
-        texts = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").where(F.length("text").between(1, LONGEST))
+        picked = labels.where((F.col("quality") == quality) & ~F.coalesce(aside, F.lit(False))).orderBy(turn).limit(PER_CLASS).select("doc_id")
+        begin = F.pmod(turn, F.greatest(F.length("text") - LONGEST, F.lit(0)) + 1) + 1
+        texts = docs.where(F.length("text") > 0).join(F.broadcast(picked), "doc_id").select(
+            "doc_id", F.substring("text", begin.cast("int"), F.lit(LONGEST)).alias("text"))
         samples.append([r.text.encode() for r in texts.orderBy("doc_id").collect()])
     if not all(samples):
         share = labels.agg(F.avg("quality")).first()[0]
         return docs.select("doc_id", F.lit(0.5 if share is None else float(share)).alias("score"))
     sizes = settle(compressed_sizes(docs, *map(train, samples)))
-    # The documents in the dictionaries come first in this order and would look too good.
-    rest = labels.withColumn("place", turn)
-    known = sizes.join(rest, "doc_id").orderBy(F.desc("place")).limit(CALIBRATION)
+    known = sizes.join(labels.where(F.coalesce(aside, F.lit(True))), "doc_id").orderBy(F.desc(turn)).limit(CALIBRATION)
     data = np.array(known.select(*features(), "quality").collect(), float).reshape(-1, 3)
     weights = fit_logistic(data[:, :2], data[:, 2])
     level = sum((w * f for w, f in zip(weights[1:], features(), strict=True)), F.lit(weights[0]))

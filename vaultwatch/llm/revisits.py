@@ -67,7 +67,9 @@ def resolve(captures: DataFrame) -> DataFrame:
         .where("revisit").join(hours, ["url", "hour"], "left").withColumn("source", F.coalesce("near", "handed_on"))
     )
     own, stored = F.col("headers"), F.col("source.headers")
-    agree = F.coalesce(own["etag"] == F.coalesce(stored["etag"], F.lit("")),
+    # A not-modified answer compares ETags weakly.
+    etag = lambda headers: F.regexp_replace(headers["etag"], "^W/", "")
+    agree = F.coalesce(etag(own) == F.coalesce(etag(stored), F.lit("")),
                        own["last-modified"] == F.coalesce(stored["last-modified"], F.lit("")), F.lit(True))
     outcome = F.when(F.col("source").isNull(), "missing").when(agree, "resolved").otherwise("changed")
     update = F.map_filter(own, lambda k, _: ~k.isin(*FIXED_HEADERS))

@@ -3,8 +3,8 @@ r"""Secrets in documents, with who else holds them across the corpus.
 Three kinds of secrets are always reported: values assigned to a telling name, access key
 ids, and long runs of hexadecimal digits.  Other key-like words are candidates only.  The
 hashes of all candidates are counted by distinct owners and repositories over the whole
-corpus: what many owners hold is a copied example, what few hold looks live, and only live
-candidates are reported as well (kind ``key``).
+corpus: what many owners or many repositories hold is a copied example, what few hold looks
+live, and only live candidates are reported as well (kind ``key``).
 """
 
 from __future__ import annotations
@@ -22,8 +22,8 @@ KINDS = {
     "key": (r"[A-Za-z0-9_-]{24,}", 0, r"^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])"),
 }
 BASE = ("assign", "access", "hex")
-#: A secret that more owners than this hold is a copied example.
-MAX_OWNERS = 2
+#: A secret that more owners or more repositories than this hold is a copied example.
+MAX_OWNERS, MAX_REPOSITORIES = 2, 5
 MASK = "[secret]"
 
 
@@ -64,14 +64,14 @@ def scan(docs: DataFrame, owner: str = "source", repository: tuple[str, ...] = (
 
     Returns a row per input row: the columns ``names``, ``secrets`` (array of ``start, rank, kind, end,
     live`` in order; places count characters, the end is exclusive) with ``live`` false for
-    values that more than two owners hold.  A null text has no secrets, a null owner is an
+    values that more than two owners or five repositories hold.  A null text has no secrets, a null owner is an
     owner like others, and repeated rows are scanned each for itself.
     """
     rows, each = candidates(docs, owner, list(repository), list(names))
     # Copies within an owner are merged before they meet, so a value in very many documents is one row per owner.
     held = each.select("hash", "owner", "repository").distinct().groupBy("hash").agg(
         F.countDistinct(F.struct("owner")).alias("owners"), F.count(F.lit(1)).alias("repositories"))
-    live = F.col("owners") <= MAX_OWNERS
+    live = (F.col("owners") <= MAX_OWNERS) & (F.col("repositories") <= MAX_REPOSITORIES)
     rank = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind"))
     secrets = (
         each.join(held, "hash").where(F.col("kind").isin(*BASE) | live).groupBy("row")

@@ -27,8 +27,8 @@ from vaultwatch.llm.words import chunks
 
 #: Bytes of a document that one place of the state vector works through.
 LANE = 2048
-#: Bytes of text that are aligned together.
-BLOCK = 4 << 20
+#: Bytes of text that are aligned together, and of each table of known words: two tokenizers share a worker's memory.
+BLOCK, TABLE_BYTES = 3 << 20, 32 << 20
 
 
 def merge(a: np.ndarray, b: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -55,12 +55,14 @@ class Aligner:
     """Two tokenizers with the pairs of their ids that can be linked."""
 
     def __init__(self, tokenizer: str, model: str) -> None:
-        self.a, self.b = byte_codec.load(tokenizer, special=False), piece_codec.load(model)
+        self.a, self.b = byte_codec.ByteCodec(tokenizer, special=False), piece_codec.PieceModel(model)
+        for table in (self.a.known, self.a.stretches, self.b.words, self.b.stretches):
+            table.limit = TABLE_BYTES
         left, right = ([t.flat[s:s + n].tobytes() for s, n in zip(t.starts.tolist(), t.sizes.tolist(), strict=True)]
                        for t in (self.a.tokens, self.b.tokens))
         self.n_right = len(right)
-        pairs = [(i, j) for i, j in endings(left, right)] + [(i, j) for j, i in endings(right, left)]
-        self.pairs = np.unique(np.array([i * self.n_right + j for i, j in pairs], np.int64))
+        self.pairs = np.unique(np.r_[np.fromiter((i * self.n_right + j for i, j in endings(left, right)), np.int64),
+                                     np.fromiter((i * self.n_right + j for j, i in endings(right, left)), np.int64)])
         # Ids as text, each with every mark that may follow it.
         self.written = TokenBytes([b"%d%b" % (i, mark) for i in range(max(len(left), len(right))) for mark in (b",", b"|", b";", b"")])
 

@@ -10,11 +10,21 @@ import pyarrow as pa
 #: Bytes of words and their ids that a table holds before it starts anew; a dictionary entry counts as so many.
 TABLE_BYTES, ENTRY_BYTES = 64 << 20, 150
 
+#: Values that are gathered at once.
+SLAB = 1 << 20
+
 
 def take(flat: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The runs of ``flat`` that begin at ``starts`` and have these ``sizes``, one after the other."""
-    before = np.cumsum(sizes) - sizes
-    return flat[np.repeat(starts - before, sizes) + np.arange(int(sizes.sum()))]
+    ends = np.cumsum(sizes)
+    total = int(ends[-1]) if len(ends) else 0
+    out = np.empty(total, flat.dtype)
+    # In slabs, as the places take eight bytes for each value.
+    cuts = np.unique(np.r_[0, np.searchsorted(ends, np.arange(SLAB, total, SLAB)), len(ends)]).tolist()
+    for a, b in zip(cuts, cuts[1:], strict=False):
+        n, first = sizes[a:b], int(ends[a] - sizes[a])
+        out[first:int(ends[b - 1])] = flat[np.repeat(starts[a:b] - (ends[a:b] - n), n) + np.arange(first, int(ends[b - 1]))]
+    return out
 
 
 class Numbers(dict):
@@ -37,7 +47,7 @@ class WordTable:
     """
 
     def __init__(self, encode: Callable[[list], tuple[np.ndarray, np.ndarray]]) -> None:
-        self.encode = encode
+        self.encode, self.limit = encode, TABLE_BYTES
         self.clear()
 
     def clear(self) -> None:
@@ -46,7 +56,7 @@ class WordTable:
 
     def __call__(self, words: list) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the words, end to end, and how many each word has."""
-        if self.held > TABLE_BYTES:
+        if self.held > self.limit:
             self.clear()
         numbers = np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
         if self.numbers.new:
