@@ -74,19 +74,43 @@ def test_near_duplicate_groups_equal_all_pairs(spark, seed):
 
 
 def test_documents_alike_meet_in_crowded_regions(spark, monkeypatch):
-    monkeypatch.setattr(near_dedup, "REGION_PART", 16)
+    monkeypatch.setattr(near_dedup, "REACH", 16)
     rng = np.random.default_rng(9)
     # All share the values that name regions; 2i and 2i + 1 share most others too, but not those that follow.
     sigs = rng.integers(0, 1 << 32, (400, near_dedup.VALUES), dtype=np.uint32)
     sigs[1::2] = sigs[::2]
-    own = near_dedup.VALUES // near_dedup.REGIONS
+    own = near_dedup.VALUES // near_dedup.ORDERS
     sigs[:, ::own] = 7
-    sigs[:, 1::own] = rng.integers(0, 1 << 32, (400, near_dedup.REGIONS), dtype=np.uint32)
+    sigs[:, 1::own] = rng.integers(0, 1 << 32, (400, near_dedup.ORDERS), dtype=np.uint32)
     rows = [(i, bytearray(s.tobytes())) for i, s in enumerate(sigs)]
     found = near_dedup.neighbours(spark.createDataFrame(rows, "doc_id bigint, signature binary")).collect()
     assert sorted((r.a, r.b) for r in found) == [(i + 1, i) for i in range(0, 400, 2)]
 
 
+@pytest.mark.parametrize("share", [0.3, 0.5])
+def test_pairs_are_found_among_many_documents_with_one_passage(share):
+    """Signatures of 20,000 documents with a common passage, and 1,000 pairs at the threshold among them."""
+    rng = np.random.default_rng(5)
+    n, pairs = 20_000, 1_000
+    sigs = rng.integers(0, 1 << 32, (n, near_dedup.VALUES), dtype=np.uint32)
+    passage = rng.integers(0, 1 << 32, near_dedup.VALUES, dtype=np.uint32)
+    from_passage = rng.random(sigs.shape) < share
+    # Of a pair's values three quarters are equal, those from the passage among them.
+    equal = rng.random((pairs, near_dedup.VALUES)) < (0.75 - share) / (1 - share)
+    from_passage[1:2 * pairs:2] = from_passage[:2 * pairs:2]
+    sigs[1:2 * pairs:2] = np.where(equal, sigs[:2 * pairs:2], sigs[1:2 * pairs:2])
+    sigs = np.where(from_passage, passage, sigs)
+    met = np.zeros(pairs, bool)
+    for places in near_dedup.PLACES:
+        low = sigs[:, places].astype(np.uint8)
+        order = np.lexsort((*low.T[::-1], sigs[:, places[0]]))
+        at = np.empty(n, np.int64)
+        at[order] = np.arange(n)
+        first, second = at[:2 * pairs:2], at[1:2 * pairs:2]
+        met |= (abs(first - second) <= near_dedup.REACH) & (sigs[:2 * pairs:2, places[0]] == sigs[1:2 * pairs:2, places[0]])
+    assert met.mean() > 0.999
+
+
 @pytest.mark.parametrize("seed", [3, 4])
 def test_repeated_passages_go_where_an_earlier_document_has_them(spark, seed):
     rows = make(seed)

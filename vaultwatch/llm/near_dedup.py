@@ -1,9 +1,12 @@
-"""Near-duplicate documents by shared signature values.
-
-Documents are sets of word shingles.  Several values of a document's signature each name a
-region, and all documents of a region meet, however crowded it is: large regions are dealt
-out in pairs of parts.  Those that look alike on the whole signature form families.  Within a family every document is compared with every other on the full
-shingle sets, so the links are exact and no text meets texts of other families.
+"""Near-duplicate documents by an LSH forest.
+
+Documents are sets of word shingles.  A document's signature is sorted in several orders, each
+beginning with another of its values.  Documents that share the first value of an order form a
+region, within which the longest common prefixes stand together: in a small region all documents
+meet, in a crowded one those that also share the values that follow, as many as it takes.
+Neighbours that look alike on the whole signature form families.  Within a family every document
+is compared with every other on the full shingle sets, so the links are exact and no text meets
+texts of other families.
 """
 
 from __future__ import annotations
@@ -22,15 +25,18 @@ from vaultwatch.llm.words import FIRST, SECOND, Texts, chunks, read_texts
 SHINGLE = 5
 #: Links join documents that share at least this many hundredths of their shingles.
 PERCENT = 75
-#: Values of a signature, and how many of them name regions.
-VALUES, REGIONS = 64, 16
-#: Documents of a region that are compared as one part; larger regions have several.
-REGION_PART = 2048
+#: Values of a signature, and the orders that it is sorted in.
+VALUES, ORDERS = 64, 16
+#: Places on either side up to which a document meets others of its region in each order.
+REACH = 64
 #: Equal values that make two documents of a region one family; a pair at the threshold has 48 +- 3.5.
 ALIKE = 29
 #: Shingles that one task compares at once; larger families are dealt out in pairs of parts.
 FAMILY_PART = 1 << 20
 
+#: The values of a signature by order: all begin at different values and go on in different steps.
+PLACES = (np.arange(ORDERS)[:, None] * (VALUES // ORDERS) + np.arange(VALUES) * (2 * np.arange(ORDERS)[:, None] + 1)) % VALUES
+
 _RNG = np.random.Generator(np.random.PCG64(3))
 FACTORS = _RNG.integers(1, 1 << 63, VALUES, dtype=np.uint64) | np.uint64(1)
 SHIFTS = _RNG.integers(1, 1 << 63, VALUES, dtype=np.uint64)
@@ -89,32 +95,33 @@ def sketch(docs: DataFrame) -> DataFrame:
 
 
 def regions(sketches: DataFrame) -> DataFrame:
-    """``doc_id, region, low``: a row per region of a document, with the low bytes of its signature."""
+    """``doc_id, region, low``: a row per order of a document, with the low bytes of its signature in that order."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
                 continue
             sig = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint32).reshape(-1, VALUES)
-            low = pa.array([r.tobytes() for r in (sig & 0xFF).astype(np.uint8)], pa.binary())
-            for i in range(REGIONS):
-                region = sig[:, i * (VALUES // REGIONS)].astype(np.int64) | (i << 32)
+            for i, places in enumerate(PLACES):
+                region = sig[:, places[0]].astype(np.int64) | (i << 32)
+                low = pa.array([r.tobytes() for r in sig[:, places].astype(np.uint8)], pa.binary())
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(region), low], names=["doc_id", "region", "low"])
 
     return sketches.select("doc_id", "signature").mapInArrow(run, "doc_id bigint, region bigint, low binary")
 
 
-def join_alike(group: np.ndarray, low: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Links that join the rows of each group that look alike; equal groups stand together.
+def join_alike(region: np.ndarray, low: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links that join sorted rows of one region that look alike and stand at most ``REACH`` apart.
 
-    Every two rows of a group are compared unless other links join them already.
+    Two such rows are compared unless other links join them already.
     """
-    forest, a, b = Forest(len(group)), [], []
-    x, gap = np.arange(len(group)), 0
-    while len(x):
-        gap += 1
-        x = x[x + gap < len(group)]
-        x = x[group[x] == group[x + gap]]
+    forest, a, b = Forest(len(region)), [], []
+    x = np.arange(len(region))
+    for gap in range(1, REACH + 1):
+        x = x[x + gap < len(region)]
+        x = x[region[x] == region[x + gap]]
+        if not len(x):
+            break
         roots = forest.roots()
         apart = x[roots[x] != roots[x + gap]]
         for i in apart[(low[apart] == low[apart + gap]).sum(axis=1) >= ALIKE].tolist():
@@ -125,39 +132,33 @@ def join_alike(group: np.ndarray, low: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 def neighbours(sketches: DataFrame) -> DataFrame:
-    """Links ``a, b`` that join all documents that share a region and look alike."""
+    """Links ``a, b`` that join documents that are neighbours in some order and look alike.
+
+    The work is at most ``ORDERS * REACH`` comparisons a document, however crowded its regions are.
+    Of a pair that shares a crowded value, an order finds what shares the next rare value as well;
+    the orders differ in every value, so a pair at the threshold has many chances.
+    """
     rows = regions(sketches)
     held = rows.groupBy("region").agg(F.count(F.lit(1)).alias("held")).where("held > 1")
-    rows = rows.join(held, "region").withColumn("parts", F.ceil(F.col("held") / REGION_PART))
-    part = F.pmod(F.xxhash64("doc_id"), F.col("parts"))
-    # As in confirm(): a document meets its own part and all others.
-    rows = rows.withColumn("part", part).select(
-        "doc_id", "region", "low", F.explode(F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda other: F.struct(
-            F.least(other, F.col("part")).alias("first"), F.greatest(other, F.col("part")).alias("second")))).alias("pair"))
-    key = ["region", "first", "second"]
-    rows = rows.select("doc_id", "low", "region", "pair.*").repartition(*key).sortWithinPartitions(*key)
+    crowded = F.col("held") > REACH
+    # Only a crowded region may be spread over tasks, in order; what its cuts separate meets in other orders.
+    rows = rows.join(held, "region").select(
+        "doc_id", "region", "low", F.when(crowded, F.col("low")).alias("prefix"), F.when(crowded, F.col("doc_id")).alias("tie"))
+    rows = rows.repartitionByRange("region", "prefix", "tie").sortWithinPartitions("region", "low", "doc_id").select("doc_id", "region", "low")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Compares whole groups; the last one of a batch waits for the rest of its rows."""
-
-        def links(keys: np.ndarray, ids: np.ndarray, low: np.ndarray) -> pa.RecordBatch:
-            a, b = join_alike(np.cumsum(np.r_[False, (keys[1:] != keys[:-1]).any(axis=1)]), low)
-            return pa.RecordBatch.from_arrays([pa.array(np.maximum(ids[a], ids[b])), pa.array(np.minimum(ids[a], ids[b]))], names=["a", "b"])
-
-        waiting = None
+        last = None
         for batch in batches:
             if not batch.num_rows:
                 continue
-            rows = (np.column_stack([batch.column(c).to_numpy() for c in key]), batch.column("doc_id").to_numpy(),
+            rows = (batch.column("doc_id").to_numpy(), batch.column("region").to_numpy(),
                     np.frombuffer(b"".join(batch.column("low").to_pylist()), np.uint8).reshape(-1, VALUES))
-            if waiting:
-                rows = tuple(np.concatenate(x) for x in zip(waiting, rows, strict=True))
-            last = int((rows[0] == rows[0][-1]).all(axis=1).argmax())
-            waiting = tuple(x[last:] for x in rows)
             if last:
-                yield links(*(x[:last] for x in rows))
-        if waiting:
-            yield links(*waiting)
+                rows = tuple(np.concatenate(x) for x in zip(last, rows, strict=True))
+            ids, region, low = rows
+            a, b = join_alike(region, low)
+            yield pa.RecordBatch.from_arrays([pa.array(np.maximum(ids[a], ids[b])), pa.array(np.minimum(ids[a], ids[b]))], names=["a", "b"])
+            last = tuple(x[-REACH:] for x in rows)
 
     return rows.mapInArrow(run, "a bigint, b bigint").distinct()
 
