@@ -7,9 +7,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultwatch.operators import concurrency, restore
+from vaultwatch.operators import concurrency, health, restore, schedule
 from vaultwatch.operators import jobs as J
-from vaultwatch.operators.changes import merge_job_changes
+from vaultwatch.operators.changes import catalog_history, merge_job_changes
 from vaultwatch.plans.landing import default_out
 from vaultwatch.plans.settings import DEFAULT, Settings
 from vaultwatch.sources.tables import read_job_changes, read_jobs
@@ -91,3 +91,25 @@ def restore_chains(spark: SparkSession, tables_dir: str, settings: Settings = DE
     """The runs needed to restore every backup job, in order, from the catalog with all changes applied."""
     runs = merge_job_changes(read_jobs(spark, tables_dir), read_job_changes(spark, tables_dir))
     return restore.restore_chains(runs)
+
+
+def purge_plan(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Finished backup runs that can be purged, with the space each one frees, while every job stays restorable."""
+    runs = merge_job_changes(read_jobs(spark, tables_dir), read_job_changes(spark, tables_dir))
+    return restore.purge_plan(runs, settings.restorable_since)
+
+
+def failure_streaks(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Periods in which a backup job kept failing, with the good runs before and after."""
+    return health.failure_streaks(read_jobs(spark, tables_dir))
+
+
+def overdue_runs(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Runs in progress at the period's end, and whether each takes longer than any earlier run of its kind."""
+    versions = catalog_history(read_jobs(spark, tables_dir), read_job_changes(spark, tables_dir))
+    return health.overdue_runs(versions, settings.period_end)
+
+
+def schedule_plan(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """A start time for every backup job in the nightly window, so that each director works on few jobs at once."""
+    return schedule.schedule_plan(read_jobs(spark, tables_dir), settings.backup_window_start, settings.backup_window)

@@ -1,17 +1,18 @@
-"""Jobs that build stored history: catalog replay and its status counts."""
+"""Jobs that build stored history from the catalog, and those that look into its gaps and lost runs."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from vaultwatch.functions.time import utc_day
+from vaultwatch.operators import collection
 from vaultwatch.operators import metrics as M
 from vaultwatch.operators import replay as R
 from vaultwatch.operators import series as S
 from vaultwatch.plans.landing import default_out
 from vaultwatch.plans.settings import DEFAULT, Settings
 from vaultwatch.sources.landing import replace_table
-from vaultwatch.sources.tables import read_jobs
+from vaultwatch.sources.tables import read_history, read_jobs
 
 
 def replay_grid(settings: Settings) -> S.Grid:
@@ -42,3 +43,13 @@ def replay_status_counts(spark: SparkSession, tables_dir: str, settings: Setting
     counted = [spec for spec in M.LATEST_METRICS if spec.source == "job_bytes"]
     history = R.replay_latest_samples(read_jobs(spark, tables_dir), lead_in, settings.metric_prefix, counted)
     return S.status_counts(history, grid, settings.lookback, settings.metric_prefix + "latest_job_bytes_total")
+
+
+def collection_outages(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """When each target went uncollected, and how often it failed to answer meanwhile."""
+    return collection.collection_outages(read_history(spark, tables_dir), settings.longest_gap)
+
+
+def recovered_runs(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """The runs that stored samples show, for times whose runs the catalog has purged."""
+    return collection.recovered_runs(read_history(spark, tables_dir), settings.metric_prefix)

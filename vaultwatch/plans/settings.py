@@ -46,6 +46,13 @@ class Settings:
     replay_last: dt.datetime = dt.datetime(2026, 3, 30, 12, 0)
     # Stale-backup report: ages measured at the end of the report day.
     stale_after: dt.timedelta = dt.timedelta(hours=48)
+    # Jobs must stay restorable to any moment from here on.
+    restorable_since: dt.datetime = dt.datetime(2026, 3, 16)
+    # Nightly window that backup jobs are planned into.
+    backup_window_start: dt.datetime = dt.datetime(2026, 3, 31, 20)
+    backup_window: dt.timedelta = dt.timedelta(hours=10)
+    # Longest time between two reads of a target that is no outage.
+    longest_gap: dt.timedelta = dt.timedelta(seconds=45)
     # Prefix of exported metric names.
     metric_prefix: str = "backup_"
 
