@@ -31,8 +31,8 @@ from vaultwatch.functions.status import status_class
 from vaultwatch.functions.time import utc_day
 from vaultwatch.operators import alerts as A
 from vaultwatch.operators import panels as P
-from vaultwatch.operators.series import LABELS, SAMPLE_KEY, Grid
-from vaultwatch.streaming.runner import CLOCK_METRIC, ViewSink
+from vaultwatch.operators.series import LABELS, SAMPLE_KEY, Grid, span_micros
+from vaultwatch.streaming.runner import CLOCK_METRIC, ViewSink, complete_batches, delete_folder, read_folders
 
 
 def _seconds(d: dt.timedelta) -> str:
@@ -93,41 +93,56 @@ def stream_alert_states(samples: DataFrame, status_cls: str, evaluations: Grid,
                         checkpoint: str, short: dt.timedelta = dt.timedelta(minutes=5),
                         long: dt.timedelta = dt.timedelta(hours=12), hold: dt.timedelta = dt.timedelta(minutes=5),
                         width: dt.timedelta = dt.timedelta(minutes=5), lateness: dt.timedelta = dt.timedelta(minutes=10),
-                        metric: str = "backup_latest_job_bytes_total", trigger: dict | None = None) -> StreamingQuery:
+                        metric: str = "backup_latest_job_bytes_total", trigger: dict | None = None,
+                        keep: dt.timedelta = dt.timedelta(days=1)) -> StreamingQuery:
     """Evaluate the alert rule on one status class as samples and clock ticks arrive.
 
-    Each micro-batch stores its samples of ``metric`` (by UTC day) and its newest event
-    time under ``store_path`` (one folder per batch, rewritten if the batch reruns).  The rule's
-    clock is the newest event time seen minus ``lateness``; every evaluation up to the
-    clock is then recomputed from the stored samples of the last ``long + hold`` with
-    the batch operators, and published as the newest view.  Clock ticks move the
-    clock while targets are silent, so evaluations advance to ``no_data``; the store
-    and the stream checkpoint carry everything across restarts, and late samples
-    within ``lateness`` are taken into account.
+    Each micro-batch stores its samples of ``metric`` (by UTC day) under ``store_path``, in one folder
+    that is rewritten if the batch reruns.  The rule's clock is the newest event time less ``lateness``.
+    A batch evaluates what the clock has passed since the batch before, and anew what its late samples
+    can alter; all other states are taken from the view before.  Clock ticks move the clock while
+    targets are silent, so evaluations advance to ``no_data``.
+
+    A state is final once the clock is ``keep`` past it.  Samples that only final states needed are
+    deleted; what an earlier start of the stream stored stays on disk, but is no longer read.
     """
     spark = samples.sparkSession
     store = store_path.rstrip("/")
-    steps = int(hold.total_seconds() * 1_000_000) // evaluations.step_us
+    first, step = evaluations.start_us, evaluations.step_us
+    steps = span_micros(hold) // step
+    reach = steps * step + span_micros(long + width)
+    view = "eval_ts timestamp, state string"
+    stored_until = {}  # newest event time of each batch that this query has stored
 
     def evaluate(batch: DataFrame, batch_id: int) -> DataFrame:
-        (batch.where(F.col("metric") == metric).withColumn("day", utc_day("ts"))
+        wanted = F.col("metric") == metric
+        (batch.where(wanted).withColumn("day", utc_day("ts"))
          .write.mode("overwrite").partitionBy("day").parquet(f"{store}/samples/batch_id={batch_id}"))
-        batch.agg(F.unix_micros(F.max("ts")).alias("newest")).write.mode("overwrite").parquet(f"{store}/clock/batch_id={batch_id}")
-        newest = spark.read.parquet(f"{store}/clock").agg(F.max("newest")).first()[0]
-        if newest is None:
-            return spark.createDataFrame([], "eval_ts timestamp, state string")
-        clock = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=newest) - lateness
-        last = min(evaluations.end, clock)
-        if last < evaluations.start:
-            return spark.createDataFrame([], "eval_ts timestamp, state string")
-        due = Grid(evaluations.start, last, evaluations.step)
+        seen = batch.agg(F.unix_micros(F.max("ts")).alias("newest"), F.unix_micros(F.min(F.when(wanted, F.col("ts")))).alias("oldest")).first()
+        stored_until[batch_id] = seen.newest or 0
+        before = max((b for b in complete_batches(spark, sink_path) if b < batch_id), default=None)
+        known = read_folders(spark, T.StructType.fromDDL(view), [] if before is None else [f"{sink_path.rstrip('/')}/batch_id={before}"])
+        newest_known = known.agg(F.unix_micros(F.max("eval_ts"))).first()[0]
+        # Evaluations by number: all before ``due`` are known, those before ``open`` are final.
+        due = 0 if newest_known is None else (newest_known - first) // step + 1
+        open_from = max(due - span_micros(keep) // step, 0)
+        for old in [b for b, newest in stored_until.items() if b != batch_id and newest <= first + open_from * step - reach]:
+            delete_folder(spark, f"{store}/samples/batch_id={old}")
+            del stored_until[old]
+        end = due if seen.newest is None else max(due, min(evaluations.count, (seen.newest - span_micros(lateness) - first) // step + 1))
+        start = due if seen.oldest is None else min(due, max(-((first - seen.oldest) // step), open_from))
+        if start >= end:
+            return known
+        at = lambda k: evaluations.start + k * evaluations.step
+        part = Grid(at(start), at(end - 1), evaluations.step)
         # The schema is declared: a store that holds no sample yet has no file to take it from.
         stored = spark.read.schema(T.StructType([*S.HISTORY.fields, T.StructField("day", T.DateType())])).parquet(f"{store}/samples")
-        lo = due.start - steps * evaluations.step - long - width
+        lo = part.start - dt.timedelta(microseconds=reach)
         # Whole days outside the needed span are pruned by partition.
-        stored = stored.where((F.col("day") >= F.lit(lo.date())) & (F.col("day") <= F.lit(last.date())))
-        stored = stored.where((F.col("ts") > F.lit(lo)) & (F.col("ts") <= F.lit(last))).select(*S.HISTORY.fieldNames())
-        return A.alert_state_report(stored, status_cls, due, short, long, hold, width=width, metric=metric)
+        stored = stored.where((F.col("day") >= F.lit(lo.date())) & (F.col("day") <= F.lit(part.end.date())))
+        stored = stored.where((F.col("ts") > F.lit(lo)) & (F.col("ts") <= F.lit(part.end))).select(*S.HISTORY.fieldNames())
+        states = A.alert_state_report(stored, status_cls, part, short, long, hold, width=width, metric=metric)
+        return known.where(F.unix_micros("eval_ts") < part.start_us).union(states.select("eval_ts", "state"))
 
     current = {}
 
