@@ -11,6 +11,7 @@ import pytest
 
 from tests.conftest import spark
 from vaultwatch.llm import compression_quality, near_dedup, quality_rules, secret_scan, source_mix, substring_dedup
+from vaultwatch.llm.components import Forest
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, kept string, size int, row int, family int"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -111,6 +112,31 @@ def test_pairs_are_found_among_many_documents_with_one_passage(share):
     assert met.mean() > 0.999
 
 
+@pytest.mark.parametrize("passage", [0, 30])
+def test_sets_with_a_common_passage_are_linked_as_by_all_pairs(passage):
+    rng = random.Random(passage)
+    sets = []
+    for _ in range(150):
+        own = {rng.randrange(100, 10**6) for _ in range(rng.randint(1, 40))}
+        if sets and rng.random() < 0.5:
+            near = rng.choice(sets)
+            own = set(rng.sample(sorted(near), max(1, len(near) * rng.randint(70, 100) // 100)))
+        sets.append(own | set(range(passage)))
+    groups = list(range(len(sets)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if 4 * len(a & b) >= 3 * len(a | b) and groups[i] != groups[j]:
+                old, new = sorted((groups[i], groups[j]), reverse=True)
+                groups = [new if g == old else g for g in groups]
+    links = near_dedup.compare_sets(
+        np.arange(len(sets)), np.array([x for s in sets for x in sorted(s)], np.uint64), np.array([len(s) for s in sets]))
+    found = Forest(len(sets))
+    for a, b in zip(*links, strict=True):
+        found.join(a, b)
+    assert found.roots().tolist() == groups
+    assert 1 < len(set(groups)) < len(sets)
+
+
 @pytest.mark.parametrize("seed", [3, 4])
 def test_repeated_passages_go_where_an_earlier_document_has_them(spark, seed):
     rows = make(seed)

@@ -163,11 +163,34 @@ def neighbours(sketches: DataFrame) -> DataFrame:
     return rows.mapInArrow(run, "a bigint, b bigint").distinct()
 
 
+def rare_first(number: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rarest shingles of each set, as many as must hold one of every set alike: shingles and their sets.
+
+    Sets that are alike share at least ``PERCENT`` hundredths of either, so they cannot differ in all of these.
+    """
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    order = np.lexsort((number, np.bincount(number)[number], owner))
+    place = np.arange(len(number)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    rare = place <= (sizes - -(-PERCENT * sizes // 100))[owner]
+    return number[order][rare], owner[rare]
+
+
 def compare_sets(ids: np.ndarray, h: np.ndarray, sizes: np.ndarray) -> tuple[list[int], list[int]]:
-    """Links that join the documents whose sets are alike: exact, but none within what is joined."""
+    """Links that join the documents whose sets are alike: exact, but none within what is joined.
+
+    A document meets those that share one of its rare shingles, so a passage that all of them
+    hold doesn't make each meet all others.
+    """
+    if not len(ids):
+        return [], []
     _, number = np.unique(h, return_inverse=True)
     firsts = np.cumsum(sizes) - sizes
-    forest, has = Forest(len(ids)), np.zeros(int(number.max(initial=0)) + 1, bool)
+    rare, owner = rare_first(number, sizes)
+    rare_starts = np.searchsorted(owner, np.arange(len(ids) + 1))
+    holders = owner[np.argsort(rare, kind="stable")]
+    held = np.bincount(rare, minlength=int(number.max(initial=0)) + 1)
+    held_from = np.cumsum(held) - held
+    forest, has = Forest(len(ids)), np.zeros(len(held), bool)
     waiting = np.ones(len(ids), bool)
     a, b = [], []
     for x in np.argsort(-sizes, kind="stable"):
@@ -175,6 +198,14 @@ def compare_sets(ids: np.ndarray, h: np.ndarray, sizes: np.ndarray) -> tuple[lis
         others = np.flatnonzero(waiting & (forest.roots() != forest.find(x)))
         if not len(others):
             continue
+        own = rare[rare_starts[x]:rare_starts[x + 1]]
+        n = held[own]
+        if n.sum() < sizes[others].sum():
+            shares = np.zeros(len(ids), bool)
+            shares[holders[np.repeat(held_from[own] - np.cumsum(n) + n, n) + np.arange(n.sum())]] = True
+            others = others[shares[others]]
+            if not len(others):
+                continue
         n = sizes[others]
         starts = np.cumsum(n) - n
         has[number[firsts[x]:firsts[x] + sizes[x]]] = True
