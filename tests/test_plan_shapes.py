@@ -21,6 +21,13 @@ def test_latest_jobs_has_one_scan_and_one_exchange(spark):
     assert "WindowGroupLimit" in plan
 
 
+def test_summary_reads_the_runs_once(spark):
+    d = tables("sf0.01")
+    assert plan_text(catalog.jobs_summary(spark, d)).count("FileScan parquet") == 1
+    # The newest runs are picked before any shuffle, so they have a scan of their own.
+    assert plan_text(metrics.metric_snapshot(spark, d)).count("FileScan parquet") == 2
+
+
 def test_day_filter_reaches_the_scan(spark):
     df = J.scheduled_on(read_jobs(spark, tables("sf0.01")), dt.date(2026, 3, 30))
     plan = plan_text(df)

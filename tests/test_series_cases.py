@@ -6,6 +6,7 @@ Times are seconds from T0 (a multiple of 300 s); samples come every 30 s.
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -131,6 +132,25 @@ def test_alert_life(spark):
     assert got[44100] == "no_data"
 
 
+@pytest.mark.parametrize("by", [[], ["cls"]])
+def test_last_values_equal_their_definition(spark, by):
+    # Made-up counts with long gaps, over several times the long window.
+    rng = random.Random(len(by))
+    times = {30 * rng.randrange(-100, 400) for _ in range(60)} | {30 * rng.randrange(1200, 2000) for _ in range(20)}
+    counts = [(at(t), cls, rng.randrange(9)) for t in times for cls in (["a", "b"] if by else ["a"]) if rng.random() < 0.7]
+    ev, short, long = grid(0, 60000, 300), dt.timedelta(minutes=5), dt.timedelta(minutes=30)
+    want = set()
+    for e in range(0, 60001, 300):
+        for cls in ("a", "b"):
+            seen = [(t, v) for t, c, v in counts if c == cls and at(e) - long < t <= at(e)]
+            if seen:
+                t, v = max(seen)
+                want.add((e, *([cls] if by else []), v if t > at(e) - short else None, v))
+    df = spark.createDataFrame(counts, "eval_ts timestamp, cls string, series_count long")
+    got = [(secs(r.eval_ts), *r[1:]) for r in A.trailing_last(df, ev, short, long, by=by).collect()]
+    assert len(got) == len(want) and set(got) == want
+
+
 def test_alert_watches_the_named_class(spark):
     h = _waiting_history(spark)
     ev = grid(0, 1800, 300)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaultwatch.functions.status import class_letters
@@ -35,18 +35,24 @@ def trailing_last(counts: DataFrame, evaluations: Grid, short: dt.timedelta = dt
 
     ``counts`` has ``eval_ts``, the ``by`` columns and ``value``; a missing row means no
     value.  Of the counts between two evaluations only the latest can matter, so the
-    others go first.  Each that stays, at ``t``, is offered to the evaluations ``e`` with
-    ``t <= e < t + long`` (at most ``long / every`` of them), and one aggregation per
-    evaluation and group keeps the latest: ``max_by`` with partial aggregation, no
-    window, no single partition.  The latest count is also the short window's value
-    when it lies in ``(e - short, e]``.  Groups with no value in the long window give
-    no row.
+    others go first.  Each that stays, at ``t``, answers the evaluations from ``t`` until
+    the next count, and none at or after ``t + long``.  The next count is looked up within
+    blocks of evaluations, so one group is spread over tasks; what a block's last count
+    answers beyond it gives way to later counts in the aggregation that follows.  The
+    latest count is also the short window's value when it lies in ``(e - short, e]``.
+    Groups with no value in the long window give no row.
     """
     s_us, l_us = span_micros(short), span_micros(long)
     df = counts.select(*by, instant_micros("eval_ts").alias("_t"), F.col(value).alias("_v"))
     due = F.greatest(evaluations.first_at_or_after(F.col("_t")), F.lit(0))
     df = df.groupBy(*by, due.alias("_due")).agg(F.max_by("_v", "_t").alias("_v"), F.max("_t").alias("_t"))
-    ks = evaluations.indices_between(F.col("_t"), F.col("_t") + F.lit(l_us))
+    # Eight long windows a block: what goes beyond a block adds an eighth at most.
+    block = F.floor(F.col("_due") / F.lit(8 * max(1, l_us // evaluations.step_us)))
+    following = F.lead("_due").over(Window.partitionBy(*by, block).orderBy("_due"))
+    until = F.lit(evaluations.start_us) + following * F.lit(evaluations.step_us)
+    # ``least`` passes over the null of a block's last count.
+    df = df.withColumn("_until", F.least(F.col("_t") + F.lit(l_us), until))
+    ks = evaluations.indices_between(F.col("_t"), F.col("_until"))
     ex = df.select(*by, "_t", "_v", F.explode(ks).alias("k"))
     last = ex.groupBy("k", *by).agg(F.max("_t").alias("_t"), F.max_by("_v", "_t").alias("last_long"))
     e_us = F.lit(evaluations.start_us) + F.col("k").cast("long") * F.lit(evaluations.step_us)

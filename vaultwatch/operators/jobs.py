@@ -141,20 +141,23 @@ def active_job_runs(jobs: DataFrame, day: dt.date) -> DataFrame:
     return runs.join(scheduled_names(jobs, day), job_key(jobs), "left_semi").select(*runs.columns)
 
 
-def lifetime_totals(jobs: DataFrame) -> DataFrame:
+def lifetime_totals(jobs: DataFrame, *also: Column) -> DataFrame:
     """Sums of ``job_bytes`` and ``job_files`` per job level over every run.
 
     Nulls are skipped and an all-null group gives null.  Sums are exact; a total
-    beyond the 64-bit range fails the job instead of wrapping.
+    beyond the 64-bit range fails the job instead of wrapping.  ``also`` names
+    conditions on runs (aliased columns): true where any run of the job level meets them.
     """
     keys = job_level_key(jobs)
-    return (
-        distinct_runs(jobs, keys + ["job_bytes", "job_files"])
-        .groupBy(*keys)
-        .agg(
-            checked_sum("job_bytes", "total_job_bytes").alias("total_job_bytes"),
-            checked_sum("job_files", "total_job_files").alias("total_job_files"),
-        )
+    flags = jobs.select(*also).columns
+    run = ["job_id", *keys, "job_bytes", "job_files"]
+    runs = jobs.select(*run, *also)
+    # One row per run, as in distinct_runs.
+    runs = runs.groupBy(*run).agg(*[F.bool_or(c).alias(c) for c in flags]) if flags else runs.distinct()
+    return runs.groupBy(*keys).agg(
+        checked_sum("job_bytes", "total_job_bytes").alias("total_job_bytes"),
+        checked_sum("job_files", "total_job_files").alias("total_job_files"),
+        *[F.bool_or(c).alias(c) for c in flags],
     )
 
 
@@ -162,9 +165,15 @@ def jobs_summary(jobs: DataFrame, day: dt.date) -> DataFrame:
     """Lifetime bytes and files per job level, for jobs with a run scheduled on ``day``.
 
     The day only picks the jobs: every run of such a job is summed, whatever its date,
-    level, type or status.
+    level, type or status.  Whether a run falls on the day is noted in the same pass, so
+    the runs are read once; a job then has one row per level to look at.
     """
-    return lifetime_totals(jobs).join(scheduled_names(jobs, day), job_key(jobs), "left_semi")
+    lo, hi = day_bounds(day)
+    due = F.coalesce((F.col("sched_time") >= lo) & (F.col("sched_time") < hi), F.lit(False))
+    totals = lifetime_totals(jobs, due.alias("_due"))
+    job = job_key(jobs)
+    named = totals.where(" and ".join(f"{c} is not null" for c in job))
+    return named.withColumn("_due", F.max("_due").over(Window.partitionBy(*job))).where("_due").drop("_due")
 
 
 def job_epoch_times(jobs: DataFrame) -> DataFrame:
