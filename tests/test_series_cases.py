@@ -168,3 +168,9 @@ def test_multiply_fails_on_a_collision_whatever_is_read(spark):
     right = spark.createDataFrame([("a", 1.0), ("a", 2.0)], "name string, value double")
     with pytest.raises(Exception, match="many-to-many match"):
         P.vector_multiply(left, right, ["name"]).count()
+
+
+def test_multiply_ignores_collisions_that_no_left_series_meets(spark):
+    left = spark.createDataFrame([("a", 2)], "name string, series_count bigint")
+    right = spark.createDataFrame([("a", 3.0), ("b", 1.0), ("b", 2.0)], "name string, value double")
+    assert [tuple(r) for r in P.vector_multiply(left, right, ["name"]).collect()] == [("a", 6.0)]
