@@ -5,13 +5,13 @@ start no later than ``u``, and per job scheduled on ``u``'s day the lifetime tot
 its runs scheduled no later than ``u``.  Runs keep their stored status and sizes; the
 states a run passed through are not in the catalog and cannot be replayed.
 
-Nothing here generates job levels times ticks blindly.  A run is the newest of its job
-level from its start until the next greater start, so each run yields only the ticks
-of that span.  Totals change only at schedule times: runs scheduled up to the first
-tick are summed once (partial aggregation before the shuffle), later runs are bucketed
-by the first tick at or after their schedule time, and a running sum per job level
-over those few change points gives every tick.  Only runs that start inside the
-replayed window, plus each job level's newest run before it, enter a window function.
+Shuffles carry stretches of ticks, never single ticks.  A run is the newest of its job
+level from its start until the next greater start, so it gives one stretch.  Totals change
+only at schedule times: runs scheduled up to the first tick are summed once (partial
+aggregation before the shuffle), later runs are bucketed by the first tick at or after
+their schedule time, and a running sum per job level over those few change points gives
+a stretch each.  Only the last step turns a stretch into its samples, one series after
+the other, which Parquet stores in little space.
 """
 
 from __future__ import annotations
@@ -37,38 +37,47 @@ def wall_clock_grid(first: dt.datetime, last: dt.datetime, step: dt.timedelta =
 
 
 def replay_latest_runs(jobs: DataFrame, grid: Grid) -> DataFrame:
-    """Backup runs with the grid index ``k`` of every tick at which they are newest."""
-    runs = J.distinct_runs(jobs, _LEVEL + ["type", "status", "sched_time", "start_time", "end_time",
-                                          "job_bytes", "job_files"]).where(
+    """Backup runs with the first and last grid index, ``k`` and ``k_last``, at which they are newest."""
+    runs = jobs.select("job_id", *_LEVEL, "type", "status", "sched_time", "start_time", "end_time", "job_bytes", "job_files").where(
         F.col("start_time").isNotNull() & F.col("name").isNotNull() & F.col("level").isNotNull()
-    )
-    runs = runs.withColumn("_start", ntz_micros("start_time"))
+    ).withColumn("_start", ntz_micros("start_time"))
     first, last = F.lit(grid.start_us), F.lit(grid.end_us)
-    # Newest start at or before the first tick, per job level: one aggregate, skew-safe.
-    before = runs.where(F.col("_start") <= first).groupBy(*_LEVEL).agg(F.max("_start").alias("_start"))
-    candidates = runs.join(before, _LEVEL + ["_start"], "left_semi").unionByName(
-        runs.where((F.col("_start") > first) & (F.col("_start") <= last))
-    )
-    starts = candidates.select(*_LEVEL, "_start").distinct()
-    # Per job level this window holds the starts inside the replay plus one before it.
-    in_level = Window.partitionBy(*_LEVEL).orderBy("_start")
-    spans = starts.withColumn("_until", F.lead("_start").over(in_level))
-    hi = F.coalesce(F.col("_until"), F.lit(grid.end_us + 1))
-    spans = spans.select(*_LEVEL, "_start", F.explode(grid.indices_between(F.col("_start"), hi)).alias("k"))
-    return J.filter_backups(candidates).join(spans, _LEVEL + ["_start"]).drop("_start")
+    # Newest start at or before the first tick: ranked before the shuffle already, as in latest_runs.
+    newest_first = Window.partitionBy(*_LEVEL).orderBy(F.col("_start").desc())
+    before = runs.where(F.col("_start") <= first).withColumn("_rank", F.rank().over(newest_first)).where("_rank = 1").drop("_rank")
+    during = runs.where((F.col("_start") > first) & (F.col("_start") <= last))
+    candidates = before.unionByName(during).distinct()
+    # The next greater start of the job level; tied runs share it.
+    later = newest_first.rangeBetween(Window.unboundedPreceding, -1)
+    until = F.coalesce(F.min("_start").over(later), F.lit(grid.end_us + 1))
+    spans = candidates.withColumn("k", F.greatest(grid.first_at_or_after(F.col("_start")), F.lit(0))).withColumn(
+        "k_last", grid.first_at_or_after(until) - 1)
+    return J.filter_backups(spans).where(F.col("k") <= F.col("k_last")).drop("_start")
+
+
+def _each_tick(samples: DataFrame, grid: Grid) -> DataFrame:
+    """One sample with its ``ts`` for every tick from ``k`` to ``k_last``."""
+    ticks = samples.select("*", F.explode(F.sequence("k", "k_last")).alias("_k"))
+    return ticks.withColumn("ts", grid.tick(F.col("_k"))).drop("k", "k_last", "_k")
 
 
 def replay_latest_samples(jobs: DataFrame, grid: Grid, prefix: str = M.DEFAULT_PREFIX,
-                          specs=M.LATEST_METRICS) -> DataFrame:
-    """Latest-job samples of the metrics ``specs`` at every tick, with ``ts`` = the tick."""
+                          specs=M.LATEST_METRICS, stretches: bool = False) -> DataFrame:
+    """Latest-job samples of the metrics ``specs`` at every tick, with ``ts`` = the tick.
+
+    With ``stretches``, the samples of one run and metric are one row: ``ts`` is the first
+    tick and ``ts_last`` the last one.
+    """
     rows = replay_latest_runs(jobs, grid)
     record = rows.select(
-        "k", *_LEVEL, "status",
+        "k", "k_last", *_LEVEL, "status",
         *[zero_if_null(epoch_seconds(c)).alias(c) for c in ("sched_time", "start_time", "end_time")],
         "job_bytes", "job_files",
     )
-    samples = M.latest_samples(record, prefix, keep=("k",), specs=specs)
-    return samples.withColumn("ts", grid.tick(F.col("k"))).drop("k")
+    samples = M.latest_samples(record, prefix, keep=("k", "k_last"), specs=specs)
+    if stretches:
+        return samples.withColumns({"ts": grid.tick(F.col("k")), "ts_last": grid.tick(F.col("k_last"))}).drop("k", "k_last")
+    return _each_tick(samples, grid)
 
 
 def replay_summary_samples(jobs: DataFrame, grid: Grid, prefix: str = M.DEFAULT_PREFIX) -> DataFrame:
@@ -95,25 +104,20 @@ def replay_summary_samples(jobs: DataFrame, grid: Grid, prefix: str = M.DEFAULT_
         F.sum("_f").over(upto).alias("_f"), F.sum("_nf").over(upto).alias("_nf"),
         F.lead("k").over(Window.partitionBy(*_LEVEL).orderBy("k")).alias("_next"),
     )
-    ticks = cum.select(
-        *_LEVEL, "_b", "_nb", "_f", "_nf",
-        F.explode(F.sequence(F.col("k"), F.coalesce(F.col("_next") - 1, F.lit(grid.count - 1)))).alias("k"),
-    ).where(F.col("k") < grid.count)
+    totals = cum.where(F.col("k") < grid.count).withColumn("k_last", F.coalesce(F.col("_next"), F.lit(grid.count)) - 1)
     # A job is active at tick u from its first run scheduled on u's day, until that day ends.
-    t_us = F.lit(grid.start_us) + F.col("k").cast("long") * F.lit(grid.step_us)
     day_runs = runs.where(F.col("_sched") >= F.lit(grid.start_us) - F.pmod(F.lit(grid.start_us), F.lit(_DAY_US)))
     day_runs = day_runs.withColumn("_day", F.col("_sched") - F.pmod(F.col("_sched"), F.lit(_DAY_US)))
     first_on_day = day_runs.groupBy(*_NAME, "_day").agg(F.min("k").alias("_from"))
-    active = ticks.join(first_on_day, _NAME).where(
-        (F.col("k") >= F.col("_from")) & (t_us - F.pmod(t_us, F.lit(_DAY_US)) == F.col("_day"))
-    )
+    day_end = grid.first_at_or_after(F.col("_day") + F.lit(_DAY_US)) - 1
+    active = totals.join(first_on_day, _NAME).withColumn("k", F.greatest("k", "_from")).withColumn(
+        "k_last", F.least(F.col("k_last"), day_end)).where(F.col("k") <= F.col("k_last"))
     summary = active.select(
-        "k", *_LEVEL,
+        "k", "k_last", *_LEVEL,
         F.when(F.col("_nb") > 0, F.col("_b")).alias("total_job_bytes"),
         F.when(F.col("_nf") > 0, F.col("_f")).alias("total_job_files"),
     )
-    samples = M.summary_samples(summary, prefix, keep=("k",))
-    return samples.withColumn("ts", grid.tick(F.col("k"))).drop("k")
+    return _each_tick(M.summary_samples(summary, prefix, keep=("k", "k_last")), grid)
 
 
 def replay_snapshots(jobs: DataFrame, grid: Grid, prefix: str = M.DEFAULT_PREFIX) -> DataFrame:

@@ -67,6 +67,14 @@ class Grid:
     def end_us(self) -> int:
         return self.start_us + (self.count - 1) * self.step_us
 
+    def by_day(self) -> dict[dt.date, Grid]:
+        """The part of the grid that lies on each UTC day, for days with a grid time."""
+        days: dict[dt.date, list[dt.datetime]] = {}
+        for i in range(self.count):
+            t = _utc(self.start) + i * self.step
+            days.setdefault(t.date(), []).append(t)
+        return {day: Grid(times[0], times[-1], self.step) for day, times in days.items()}
+
     def tick(self, k: Column) -> Column:
         """The instant of grid index ``k``."""
         return micros_instant(F.lit(self.start_us) + k.cast("long") * F.lit(self.step_us))
@@ -289,18 +297,34 @@ def live_series_ticks(history: DataFrame, grid: Grid, width: dt.timedelta = dt.t
     the window ``(t - width, t]`` holds two distinct times exactly when
     ``ts[i] <= t < min(ts[i+1], ts[i-1] + width)``.  So each sample yields one short
     range of grid times and every (series, t) pair appears at most once.
+
+    A row with a ``ts_last`` stands for samples from ``ts`` to ``ts_last``, one per grid
+    step, which may be half the width at most; rows of a series must not overlap.  After
+    its first sample such a row is alive throughout, so it yields two ranges at most.
     """
-    w = span_micros(width)
-    df = _between_us(history, grid.start_us - 2 * w, grid.end_us).where(F.col("metric") == metric)
+    w, step = span_micros(width), grid.step_us
+    stretches = "ts_last" in history.columns
+    if stretches and 2 * step > w:
+        raise ValueError("samples in stretches need a window of two steps at least")
+    last = "ts_last" if stretches else "ts"
+    df = history.where((F.col("ts") <= micros_instant(F.lit(grid.end_us))) & (F.col(last) > micros_instant(F.lit(grid.start_us - 2 * w))))
+    df = df.where(F.col("metric") == metric)
     # One shuffle by series serves both the removal of repeated times and the window;
     # a series holds one sample per collection, so its partition is bounded by time.
-    df = df.select(*LABELS, instant_micros("ts").alias("_us")).repartition(*LABELS).distinct()
+    df = df.select(*LABELS, instant_micros("ts").alias("_us"), instant_micros(last).alias("_last")).repartition(*LABELS).distinct()
     in_series = Window.partitionBy(*LABELS).orderBy("_us")
-    prev = F.lag("_us").over(in_series)
-    nxt = F.lead("_us").over(in_series)
-    df = df.withColumn("_prev", prev).withColumn("_next", nxt).where(F.col("_prev").isNotNull())
-    hi = F.least(F.coalesce(F.col("_next"), F.col("_prev") + F.lit(w)), F.col("_prev") + F.lit(w))
-    return df.select(*LABELS, F.explode(grid.indices_between(F.col("_us"), hi)).alias("k"))
+    df = df.withColumn("_prev", F.lag("_last").over(in_series)).withColumn("_next", F.lead("_us").over(in_series))
+
+    def alive(start: Column, before: Column, after: Column) -> Column:
+        return grid.indices_between(start, F.least(F.coalesce(after, before + F.lit(w)), before + F.lit(w)))
+
+    if not stretches:
+        return df.where(F.col("_prev").isNotNull()).select(*LABELS, F.explode(alive(F.col("_us"), F.col("_prev"), F.col("_next"))).alias("k"))
+    none, several = F.array().cast("array<bigint>"), F.col("_last") > F.col("_us")
+    second = F.col("_us") + F.lit(step)
+    first_alive = F.when(F.col("_prev").isNotNull(), alive(F.col("_us"), F.col("_prev"), F.when(several, second).otherwise(F.col("_next")))).otherwise(none)
+    rest_alive = F.when(several, alive(second, F.col("_last") - F.lit(step), F.col("_next"))).otherwise(none)
+    return df.select(*LABELS, F.explode(F.concat(first_alive, rest_alive)).alias("k"))
 
 
 def status_counts(history: DataFrame, grid: Grid, width: dt.timedelta = dt.timedelta(minutes=5),

@@ -41,7 +41,8 @@ def replay_status_counts(spark: SparkSession, tables_dir: str, settings: Setting
     grid = replay_grid(settings)
     lead_in = R.wall_clock_grid(settings.replay_first - settings.lookback, settings.replay_last, settings.step)
     counted = [spec for spec in M.LATEST_METRICS if spec.source == "job_bytes"]
-    history = R.replay_latest_samples(read_jobs(spark, tables_dir), lead_in, settings.metric_prefix, counted)
+    history = R.replay_latest_samples(read_jobs(spark, tables_dir), lead_in, settings.metric_prefix, counted,
+                                      stretches=settings.lookback >= 2 * settings.step)
     return S.status_counts(history, grid, settings.lookback, settings.metric_prefix + "latest_job_bytes_total")
 
 
