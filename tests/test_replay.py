@@ -11,6 +11,7 @@ from tests.test_plan_shapes import plan_text
 from vaultwatch import schema as S
 from vaultwatch.operators import replay as R
 from vaultwatch.operators import series as Q
+from vaultwatch.sources.landing import replace_days
 
 NIGHT = dt.datetime(2026, 3, 30, 23, 50)
 GRID = R.wall_clock_grid(NIGHT, NIGHT + dt.timedelta(minutes=20))
@@ -40,3 +41,12 @@ def test_ticks_are_made_after_the_last_shuffle(jobs):
         plan = plan_text(samples)
         assert plan.count("Generate explode") == 1
         assert plan.index("Generate explode") < plan.index("Exchange")
+
+
+def test_days_are_landed_apart_and_replaced(spark, jobs, scratch):
+    whole = R.replay_snapshots(jobs, GRID)
+    for _ in range(2):
+        replace_days({day: R.replay_snapshots(jobs, part) for day, part in GRID.by_day().items()}, f"{scratch}/t")
+    landed = spark.read.parquet(f"{scratch}/t")
+    assert spark_rows(landed.select(*whole.columns)) == spark_rows(whole)
+    assert landed.where("day <> to_date(ts)").count() == 0 and landed.select("day").distinct().count() == 2

@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vaultwatch.functions.time import utc_day
 from vaultwatch.operators import collection
 from vaultwatch.operators import metrics as M
 from vaultwatch.operators import replay as R
 from vaultwatch.operators import series as S
 from vaultwatch.plans.landing import default_out
 from vaultwatch.plans.settings import DEFAULT, Settings
-from vaultwatch.sources.landing import replace_table
+from vaultwatch.sources.landing import replace_days
 from vaultwatch.sources.tables import read_history, read_jobs
 
 
@@ -27,9 +26,11 @@ def replay_snapshots(spark: SparkSession, tables_dir: str, settings: Settings =
     collected history, and returned as read back.
     """
     out = out_dir or default_out(spark, "replay", tables_dir)
-    samples = R.replay_snapshots(read_jobs(spark, tables_dir), replay_grid(settings), settings.metric_prefix)
-    replace_table(samples.withColumn("day", utc_day("ts")), out, ["day"])
-    return spark.read.parquet(out).select(*samples.columns)
+    jobs = read_jobs(spark, tables_dir)
+    days = {day: R.replay_snapshots(jobs, ticks, settings.metric_prefix) for day, ticks in replay_grid(settings).by_day().items()}
+    replace_days(days, out)
+    columns = next(iter(days.values())).columns
+    return spark.read.parquet(out).select(*columns)
 
 
 def replay_status_counts(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,17 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str]) -> None:
     df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
 
 
+def replace_days(days: dict[dt.date, DataFrame], path: str) -> None:
+    """Write the rows of each day as the whole table at ``path``, partitioned by ``day``; a rerun replaces it.
+
+    Rows that are known to be of one day need no sort by day, which a partitioned write makes.
+    """
+    for df in list(days.values())[:1]:
+        replace_table(df.limit(0).withColumn("day", F.lit(None).cast("date")), path, ["day"])
+    for day, df in days.items():
+        df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/day={day.isoformat()}")
+
+
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Write ``df`` into the table at ``path``; partitions that it has rows for are replaced, others stay."""
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
