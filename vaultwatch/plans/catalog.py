@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from vaultwatch.operators import concurrency, health, restore, schedule
 from vaultwatch.operators import jobs as J
-from vaultwatch.operators.changes import catalog_history, merge_job_changes
+from vaultwatch.operators import changes as C
 from vaultwatch.plans.landing import default_out
 from vaultwatch.plans.settings import DEFAULT, Settings
 from vaultwatch.sources.tables import read_job_changes, read_jobs
@@ -89,13 +89,13 @@ def run_concurrency(spark: SparkSession, tables_dir: str, settings: Settings = D
 
 def restore_chains(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """The runs needed to restore every backup job, in order, from the catalog with all changes applied."""
-    runs = merge_job_changes(read_jobs(spark, tables_dir), read_job_changes(spark, tables_dir))
+    runs = C.merge_job_changes(read_jobs(spark, tables_dir), read_job_changes(spark, tables_dir))
     return restore.restore_chains(runs)
 
 
 def purge_plan(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Finished backup runs that can be purged, with the space each one frees, while every job stays restorable."""
-    runs = merge_job_changes(read_jobs(spark, tables_dir), read_job_changes(spark, tables_dir))
+    runs = C.merge_job_changes(read_jobs(spark, tables_dir), read_job_changes(spark, tables_dir))
     return restore.purge_plan(runs, settings.restorable_since)
 
 
@@ -106,7 +106,7 @@ def failure_streaks(spark: SparkSession, tables_dir: str, settings: Settings = D
 
 def overdue_runs(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Runs in progress at the period's end, and whether each takes longer than any earlier run of its kind."""
-    versions = catalog_history(read_jobs(spark, tables_dir), read_job_changes(spark, tables_dir))
+    versions = C.catalog_history(read_jobs(spark, tables_dir), read_job_changes(spark, tables_dir))
     return health.overdue_runs(versions, settings.period_end)
 
 
