@@ -112,3 +112,17 @@ def test_sum_overflow_fails_even_without_ansi(spark, runs):
             J.jobs_summary(many.unionByName(runs.where("job_id = 2")), DAY).collect()
     finally:
         spark.conf.set("spark.sql.ansi.enabled", previous)
+
+
+def test_summary_rows_are_spread_over_tasks(spark):
+    # 400 made-up jobs: few bytes, which adaptive execution would gather in one task.
+    start = F.lit(t(30, 1)).cast("timestamp_ntz")
+    many = spark.range(400).select(
+        F.col("id").alias("job_id"), F.concat(F.lit("job-"), "id").alias("name"), F.lit("B").alias("type"),
+        F.lit("F").alias("level"), F.lit("T").alias("status"), start.alias("sched_time"), start.alias("start_time"),
+        start.alias("end_time"), F.lit(1).cast("long").alias("job_bytes"), F.lit(1).cast("long").alias("job_files"),
+    )
+    samples = M.metric_snapshot(many, DAY).withColumn("task", F.spark_partition_id())
+    tasks = samples.where(F.col("metric").contains("_summary_")).groupBy("task").count().collect()
+    assert sum(r["count"] for r in tasks) == 2 * 400
+    assert len(tasks) == int(spark.conf.get("spark.sql.shuffle.partitions"))
