@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from vaultwatch import schema as S
 from vaultwatch.operators import exposition as X
 from vaultwatch.operators import metrics as M
+from vaultwatch.plans import landing
 from vaultwatch.sources import exposition as XS
 
 DAY = dt.date(2020, 11, 19)
@@ -153,3 +154,18 @@ def test_described_metrics_count_the_samples_at_hand(golden):
     assert {tuple(r.label_names) for m, r in found.items() if "latest" in m} == {("level", "name", "status")}
     assert {tuple(r.label_names) for m, r in found.items() if "summary" in m} == {("level", "name")}
     assert all(r.help for r in found.values())
+
+
+def test_round_trip_compares_series_in_all_tasks(spark, scratch):
+    # 300 made-up runs of as many jobs; the first has no status.
+    start = F.lit(dt.datetime(2026, 3, 30, 1)).cast("timestamp_ntz")
+    given = {"job_id": F.col("id"), "name": F.concat(F.lit("job-"), "id"), "status": F.when(F.col("id") > 0, F.lit("T")),
+             "job_bytes": F.col("id"), "job_files": F.lit(1), "job_errors": F.lit(0), "type": F.lit("B"), "level": F.lit("F"),
+             "sched_time": start, "start_time": start, "end_time": start}
+    runs = spark.range(300).select(*(given.get(f.name, F.lit("made-up")).cast(f.dataType).alias(f.name) for f in S.JOBS))
+    runs.write.parquet(f"{scratch}/jobs.parquet")
+    back = landing.exposition_round_trip(spark, scratch, out_dir=f"{scratch}/out").withColumn("task", F.spark_partition_id()).collect()
+    assert len(back) == 7 * 300 and all(r.survived and r.copies == 1 for r in back)
+    assert {r.status for r in back if r.name == "job-0"} == {"", None}
+    assert sorted(r.value for r in back if r.metric.endswith("summary_job_bytes_total")) == [float(i) for i in range(300)]
+    assert len({r.task for r in back}) == int(spark.conf.get("spark.sql.shuffle.partitions"))

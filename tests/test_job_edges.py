@@ -126,3 +126,27 @@ def test_summary_rows_are_spread_over_tasks(spark):
     tasks = samples.where(F.col("metric").contains("_summary_")).groupBy("task").count().collect()
     assert sum(r["count"] for r in tasks) == 2 * 400
     assert len(tasks) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_latest_rows_are_spread_over_tasks(spark):
+    # 400 made-up jobs with two runs each: few bytes, which adaptive execution would gather in one task.
+    start = F.lit(t(30, 1)).cast("timestamp_ntz")
+    many = spark.range(800).select(
+        F.col("id").alias("job_id"), F.concat(F.lit("job-"), F.col("id") % 400).alias("name"), F.lit("B").alias("type"),
+        F.when(F.col("id") % 2 == 0, "F").otherwise("I").alias("level"), F.lit("T").alias("status"), start.alias("sched_time"),
+        F.when(F.col("id") < 400, start).otherwise(start + F.expr("interval 1 hour")).alias("start_time"),
+        start.alias("end_time"), F.col("id").alias("job_bytes"), F.lit(1).cast("long").alias("job_files"),
+    )
+    samples = M.metric_snapshot(many, DAY).withColumn("task", F.spark_partition_id())
+    latest = samples.where(F.col("metric").endswith("_latest_job_bytes_total")).collect()
+    assert sorted(r.value for r in latest) == [float(i) for i in range(400, 800)]
+    assert len({r.task for r in latest}) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_leading_runs_hold_every_latest_run(runs):
+    # A busy job: many made-up runs at one start, older than the two newest ones, which tie.
+    old = runs.where("job_id = 1").drop("job_id").crossJoin(runs.sparkSession.range(100, 400).select(F.col("id").alias("job_id")))
+    busy = runs.unionByName(old.withColumn("name", F.lit("tie")).withColumn("level", F.lit("I")))
+    leading = J.leading_runs(busy)
+    assert sorted(r.job_id for r in J.latest_runs(leading).collect()) == [3, 4, 5, 6, 7, 9, 10]
+    assert leading.where("name = 'tie'").count() < 302

@@ -24,7 +24,7 @@ def test_latest_jobs_has_one_scan_and_one_exchange(spark):
 def test_summary_reads_the_runs_once(spark):
     d = tables("sf0.01")
     assert plan_text(catalog.jobs_summary(spark, d)).count("FileScan parquet") == 1
-    # The newest runs are picked before any shuffle, so they have a scan of their own.
+    # The newest runs need other columns than the totals, so they have a scan of their own.
     assert plan_text(metrics.metric_snapshot(spark, d)).count("FileScan parquet") == 2
 
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from vaultwatch.functions.exposition import escape_label_value, unescape_label_value, with_value_text
 from vaultwatch.functions.time import ntz_micros
 from vaultwatch.operators.metrics import ALL_METRICS, DEFAULT_PREFIX, metric_name
+from vaultwatch.session import shuffle_tasks
 
 TARGET = ["scrape_job", "instance"]
 SERIES = ["metric", "name", "level", "status"]
@@ -40,7 +41,8 @@ def render_exposition(samples: DataFrame, prefix: str = DEFAULT_PREFIX) -> Rende
     ``repeated`` lists the series left out because they occur more than once in their
     target, with their number of copies.
     """
-    counted = samples.groupBy(*TARGET, *SERIES).agg(
+    dealt = samples.repartition(shuffle_tasks(samples.sparkSession), *TARGET, *SERIES)
+    counted = dealt.groupBy(*TARGET, *SERIES).agg(
         F.count(F.lit(1)).alias("copies"), F.first("value").alias("value")
     )
     repeated = counted.where(F.col("copies") > 1).drop("value")

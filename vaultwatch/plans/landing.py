@@ -19,7 +19,7 @@ from vaultwatch.operators import jobs as J
 from vaultwatch.operators import metrics as M
 from vaultwatch.operators import rollup as R
 from vaultwatch.plans.settings import DEFAULT, Settings
-from vaultwatch.session import scratch_path
+from vaultwatch.session import scratch_path, shuffle_tasks
 from vaultwatch.sources import exposition as XS
 from vaultwatch.sources.landing import replace_partitions, replace_table, write_history
 from vaultwatch.sources.tables import check_files, read_exposition_lines, read_history, read_job_changes, read_jobs
@@ -142,11 +142,13 @@ def exposition_round_trip(spark: SparkSession, tables_dir: str, settings: Settin
     lines = XS.read_target_files(spark, f"{out}/files").select(
         *(F.col(c).alias(f"from_{c}") for c in X.TARGET), F.lit(f"archive/day/target/{stamp}.prom").alias("file"), F.lit(0).alias("line_no"), "line")
     came = X.parse_lines(lines, keep=[f"from_{c}" for c in X.TARGET]).where("valid")
-    came = came.select("metric", F.col("from_scrape_job").alias("scrape_job"), F.col("from_instance").alias("instance"), "name", "level", "status",
-                       "value", F.lit(True).alias("came"))
+    came = came.withColumns({c: F.col(f"from_{c}") for c in X.TARGET})
     snap = M.metric_snapshot(read_jobs(spark, tables_dir), settings.report_day, settings.metric_prefix)
     status = F.when(F.col("metric").contains("_latest_"), F.coalesce("status", F.lit(""))).otherwise(F.col("status"))
-    sent = snap.withColumn("status", status).groupBy(*S.SERIES_KEY).agg(F.count(F.lit(1)).alias("copies"))
-    same = [sent[c].eqNullSafe(came[c]) for c in S.SERIES_KEY]
-    return sent.join(came, same, "left").select(
-        *(sent[c] for c in S.SERIES_KEY), "copies", F.coalesce("came", F.lit(False)).alias("survived"), "value")
+    # As one value, the labels of a series also compare equal where both are null.
+    series, tasks = F.struct(*S.SERIES_KEY).alias("series"), shuffle_tasks(spark)
+    sent = snap.withColumn("status", status).select(series).repartition(tasks, "series")
+    sent = sent.groupBy("series").agg(F.count(F.lit(1)).alias("copies"))
+    came = came.select(series, "value", F.lit(True).alias("came")).repartition(tasks, "series")
+    return sent.join(came, "series", "left").select(
+        *(F.col(f"series.{c}") for c in S.SERIES_KEY), "copies", F.coalesce("came", F.lit(False)).alias("survived"), "value")
